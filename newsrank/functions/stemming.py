@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from newsrank.functions import porter
 
+
 def _stem_values(values: pa.Array) -> pa.Array:
     encoded = pc.dictionary_encode(values)
     stems = pa.array([porter.stem(t) for t in encoded.dictionary.to_pylist()], pa.string())

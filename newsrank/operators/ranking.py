@@ -31,12 +31,14 @@ DEFAULT_K = 10
 DEFAULT_THRESHOLD = 0.5
 DEFAULT_BATCH = 200
 
-HIT_ORDER = (F.col("score").desc(), F.col("doc_id").asc())
+def hit_order() -> tuple[Column, Column]:
+    """Best first: score descending, then doc_id ascending."""
+    return (F.col("score").desc(), F.col("doc_id").asc())
 
 
 def rank_results(hits: DataFrame, k: int | None = None) -> DataFrame:
     """query_id, rank, doc_id, score: hits numbered from 1 per query, optionally cut at ``k``."""
-    w = Window.partitionBy("query_id").orderBy(*HIT_ORDER)
+    w = Window.partitionBy("query_id").orderBy(*hit_order())
     ranked = hits.select("query_id", "doc_id", "score").withColumn("rank", F.row_number().over(w))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= int(k))
@@ -72,7 +74,7 @@ def _fold(kept: Column, window: Column, k: int, threshold: float) -> Column:
 
 def _round(candidates: DataFrame, state: DataFrame | None, k: int, threshold: float, batch: int) -> DataFrame:
     """One fold over the best ``batch`` candidates (query_id, doc_id, score, title) of each query."""
-    w = Window.partitionBy("query_id").orderBy(*HIT_ORDER)
+    w = Window.partitionBy("query_id").orderBy(*hit_order())
     top = candidates.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= batch + 1)
     grouped = top.groupBy("query_id").agg(
         F.array_sort(F.collect_list(F.struct("rn", "doc_id", "score", "title"))).alias("cands")
@@ -117,7 +119,7 @@ def diversify(
     titles = titles.select("doc_id", "title")
 
     # First round: titles are looked up only for each query's best batch + 1 hits.
-    w = Window.partitionBy("query_id").orderBy(*HIT_ORDER)
+    w = Window.partitionBy("query_id").orderBy(*hit_order())
     first = hits.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= batch + 1).drop("rn")
     state = _round(first.join(titles, "doc_id"), None, k, threshold, batch).checkpoint()
     finished = [state.where("done")]
