@@ -12,8 +12,6 @@ the vocabulary, not the corpus.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 _VOWELS = frozenset("aeiou")
 
 
@@ -157,9 +155,21 @@ def _step5(w: str) -> str:
     return w
 
 
-@lru_cache(maxsize=1 << 18)
+_CACHE: dict[str, str] = {}
+_CACHE_LIMIT = 1 << 18
+
+
 def stem(word: str) -> str:
-    """Porter stem of one lower-case token."""
+    """Porter stem of one lower-case token (cached per worker process)."""
+    hit = _CACHE.get(word)
+    if hit is None:
+        hit = _stem(word)
+        if len(_CACHE) < _CACHE_LIMIT:
+            _CACHE[word] = hit
+    return hit
+
+
+def _stem(word: str) -> str:
     if len(word) <= 2:
         return word
     w = _step1a(word)

@@ -14,12 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from newsrank.functions import porter
+from newsrank.functions.porter import stem
 
 
 def _stem_values(values: pa.Array) -> pa.Array:
     encoded = pc.dictionary_encode(values)
-    stems = pa.array([porter.stem(t) for t in encoded.dictionary.to_pylist()], pa.string())
+    stems = pa.array([stem(t) for t in encoded.dictionary.to_pylist()], pa.string())
     return pc.take(stems, encoded.indices)
 
 
