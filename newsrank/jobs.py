@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsrank.functions.dph import dph_term_score, mean_length
-from newsrank.operators import analysis, evaluation, index, profiles, ranking, scoring, versions
+from newsrank.operators import analysis, evaluation, profiles, ranking, scoring, sketches, versions
 from newsrank.operators.analysis import Analyzer
 from newsrank.operators.sequences import max_before
 from newsrank.plans import search as plan
+from newsrank.plans import maintenance
+from newsrank.plans.maintenance import load_index, store_index
 from newsrank.plans.reports import read_reports, render_reports, write_reports
 from newsrank.session import scratch_path
 from newsrank.sources import feed as feedsrc
@@ -116,25 +118,6 @@ def build_index(spark: SparkSession, folder: str) -> DataFrame:
     return stored.postings
 
 
-def store_index(idx: plan.SearchIndex, path: str) -> plan.SearchIndex:
-    """Write docs, postings, lexicon and stats under ``path`` and read them back."""
-    idx.docs.write.mode("overwrite").parquet(f"{path}/docs")
-    idx.postings.write.mode("overwrite").parquet(f"{path}/postings")
-    idx.lexicon.write.mode("overwrite").parquet(f"{path}/lexicon")
-    idx.stats.write.mode("overwrite").parquet(f"{path}/stats")
-    return load_index(idx.docs.sparkSession, path)
-
-
-def load_index(spark: SparkSession, path: str) -> plan.SearchIndex:
-    """An index stored by :func:`store_index`; articles are never read."""
-    return plan.SearchIndex(
-        docs=spark.read.parquet(f"{path}/docs"),
-        postings=spark.read.parquet(f"{path}/postings"),
-        lexicon=spark.read.parquet(f"{path}/lexicon"),
-        stats=spark.read.parquet(f"{path}/stats"),
-    )
-
-
 # --- matching and scoring --------------------------------------------------------------
 
 
@@ -496,3 +479,60 @@ def assessment_pool(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "assessment_pool")
     pool.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# --- index maintenance ------------------------------------------------------------------
+
+
+def refresh_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the index of the stored corpus, refresh it with the feed and return its postings."""
+    t, analyzer, idx = _index(spark, folder)
+    stored = store_index(idx, scratch_path(spark, "index"))
+    refreshed = maintenance.refresh_index(stored, t.articles, t.article_feed, analyzer, scratch_path(spark, "index"))
+    return refreshed.postings
+
+
+def nightly_refresh_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed, refresh the index, answer every query and write the reports."""
+    t = Tables(spark, folder)
+    return maintenance.nightly_refresh(
+        t.articles, t.article_feed, t.queries, t.stopwords, scratch_path(spark, "nightly")
+    )
+
+
+def search_new_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Store rankings of even query ids, then answer only the new texts among all queries."""
+    t, analyzer, idx = _index(spark, folder)
+    store = scratch_path(spark, "results")
+    maintenance.answer_new_queries(idx, t.queries.where(F.col("query_id") % 2 == 0), analyzer, store)
+    return maintenance.answer_new_queries(idx, t.queries, analyzer, store)
+
+
+# --- sketches and copies --------------------------------------------------------------------
+
+
+def _dated_docs(spark: SparkSession, folder: str) -> DataFrame:
+    t, analyzer = _setup(spark, folder)
+    return analysis.analyze_corpus(t.articles, analyzer, extra=("published_date",))
+
+
+def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct stems per publication month."""
+    return sketches.approx_vocabulary_size(_dated_docs(spark, folder))
+
+
+def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated quantiles of analyzed document length."""
+    return sketches.approx_doc_length_quantiles(_index(spark, folder)[2].docs)
+
+
+def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated hundred most frequent stems, in bounded memory."""
+    t, analyzer = _setup(spark, folder)
+    return sketches.approx_top_terms(analysis.analyze_documents(t.articles, analyzer))
+
+
+def syndicated_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose analyzed text equals another document's."""
+    t, analyzer = _setup(spark, folder)
+    return sketches.syndicated_copies(analysis.analyze_documents(t.articles, analyzer))
