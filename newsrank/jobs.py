@@ -21,6 +21,7 @@ from newsrank.plans.maintenance import load_index, store_index
 from newsrank.plans.reports import read_reports, render_reports, write_reports
 from newsrank.session import scratch_path
 from newsrank.sources import feed as feedsrc
+from newsrank.streaming import feed as streams
 from newsrank.sources.tables import Tables
 
 
@@ -536,3 +537,37 @@ def syndicated_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose analyzed text equals another document's."""
     t, analyzer = _setup(spark, folder)
     return sketches.syndicated_copies(analysis.analyze_documents(t.articles, analyzer))
+
+
+# --- streams ---------------------------------------------------------------------------------
+
+
+def _feed_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/article_feed.parquet"
+
+
+def feed_kind_counts_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per event hour and kind, counted over the feed read as a stream."""
+    return streams.kind_counts_per_hour(streams.feed_stream(spark, _feed_path(folder)), scratch_path(spark, "hourly"))
+
+
+def edit_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of feed activity per article key, over the feed read as a stream."""
+    return streams.edit_bursts(streams.feed_stream(spark, _feed_path(folder)), scratch_path(spark, "bursts"))
+
+
+def stream_standing_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts from the feed stream to every standing query an article matches."""
+    t, analyzer = _setup(spark, folder)
+    return streams.standing_query_alerts(
+        streams.feed_stream(spark, _feed_path(folder)), analysis.analyze_queries(t.queries, analyzer), analyzer,
+        scratch_path(spark, "alerts"),
+    )
+
+
+def stream_corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus statistics kept current while the feed stream is merged."""
+    t, analyzer = _setup(spark, folder)
+    return streams.corpus_stats_stream(
+        streams.feed_stream(spark, _feed_path(folder)), t.articles, analyzer, scratch_path(spark, "stream_stats")
+    )
