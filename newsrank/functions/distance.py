@@ -23,15 +23,16 @@ def title_distance(a: Column, b: Column) -> Column:
     return F.levenshtein(ta, tb).cast("double") / longest.cast("double")
 
 
-def titles_far_apart(a: Column, b: Column, threshold: float) -> Column:
+def titles_far_apart(a: Column, b: Column, threshold: float | Column) -> Column:
     """True when the title distance is at least ``threshold``.
 
     The edit distance is computed with a cut-off just above ``threshold`` times the
     longer length, so far-apart titles stop early; a distance within the cut-off is
     then compared exactly, so the answer equals ``title_distance(a, b) >= threshold``.
     """
+    t = threshold.cast("double") if isinstance(threshold, Column) else F.lit(float(threshold))
     ta, tb = _as_title(a), _as_title(b)
     longest = F.greatest(F.length(ta), F.length(tb))
-    limit = F.ceil(F.lit(float(threshold)) * longest.cast("double")).cast("int") + F.lit(1)
+    limit = F.ceil(t * longest.cast("double")).cast("int") + F.lit(1)
     d = F.call_function("levenshtein", ta, tb, limit)
-    return (d < 0) | (d.cast("double") / longest.cast("double") >= F.lit(float(threshold)))
+    return (d < 0) | (d.cast("double") / longest.cast("double") >= t)

@@ -16,7 +16,7 @@ from newsrank.operators import analysis, evaluation, profiles, ranking, scoring,
 from newsrank.operators.analysis import Analyzer
 from newsrank.operators.sequences import max_before
 from newsrank.plans import search as plan
-from newsrank.plans import maintenance
+from newsrank.plans import maintenance, tuning
 from newsrank.plans.maintenance import load_index, store_index
 from newsrank.plans.reports import read_reports, render_reports, write_reports
 from newsrank.session import scratch_path
@@ -571,3 +571,9 @@ def stream_corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
     return streams.corpus_stats_stream(
         streams.feed_stream(spark, _feed_path(folder)), t.articles, analyzer, scratch_path(spark, "stream_stats")
     )
+
+
+def tune_search_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Judged quality of the final ranking over a grid of thresholds and paragraph limits."""
+    t = Tables(spark, folder)
+    return tuning.tune_search_parameters(t.articles, t.queries, t.stopwords, t.judgments)

@@ -64,7 +64,7 @@ def _hit_struct(doc_id: Column, score: Column, title: Column) -> Column:
 _EMPTY_KEPT = "array<struct<doc_id:string,score:double,title:string>>"
 
 
-def _fold(kept: Column, window: Column, k: int, threshold: float) -> Column:
+def _fold(kept: Column, window: Column, k: int, threshold: float | Column) -> Column:
     def step(acc: Column, h: Column) -> Column:
         keep = (F.size(acc) < F.lit(k)) & F.forall(acc, lambda x: titles_far_apart(x["title"], h["title"], threshold))
         return F.when(keep, F.concat(acc, F.array(_hit_struct(h["doc_id"], h["score"], h["title"])))).otherwise(acc)
@@ -72,21 +72,24 @@ def _fold(kept: Column, window: Column, k: int, threshold: float) -> Column:
     return F.aggregate(window, kept, step)
 
 
-def _round(candidates: DataFrame, state: DataFrame | None, k: int, threshold: float, batch: int) -> DataFrame:
-    """One fold over the best ``batch`` candidates (query_id, doc_id, score, title) of each query."""
-    w = Window.partitionBy("query_id").orderBy(*hit_order())
+def _round(
+    candidates: DataFrame, state: DataFrame | None, k: int, threshold: float | str, batch: int, keys: list[str]
+) -> DataFrame:
+    """One fold over the best ``batch`` candidates (keys, doc_id, score, title) of each group."""
+    w = Window.partitionBy(*keys).orderBy(*hit_order())
     top = candidates.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= batch + 1)
-    grouped = top.groupBy("query_id").agg(
+    grouped = top.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("rn", "doc_id", "score", "title"))).alias("cands")
     )
     if state is None:
         grouped = grouped.withColumn("kept", F.array().cast(_EMPTY_KEPT))
     else:
-        grouped = grouped.join(state.select("query_id", "kept"), "query_id")
+        grouped = grouped.join(state.select(*keys, "kept"), keys)
     window = F.slice("cands", 1, batch)
     last = F.element_at(window, -1)
+    threshold = F.col(threshold) if isinstance(threshold, str) else threshold
     return grouped.select(
-        "query_id",
+        *keys,
         _fold(F.col("kept"), window, k, threshold).alias("kept"),
         last["score"].alias("last_score"),
         last["doc_id"].alias("last_doc_id"),
@@ -94,34 +97,46 @@ def _round(candidates: DataFrame, state: DataFrame | None, k: int, threshold: fl
     ).withColumn("done", (F.size("kept") >= F.lit(k)) | ~F.col("has_more"))
 
 
-def _after_boundary(hits: DataFrame, titles: DataFrame, state: DataFrame, threshold: float) -> DataFrame:
-    """Hits of unfinished queries past the last folded hit and far from every kept title."""
-    joined = hits.join(state.select("query_id", "kept", "last_score", "last_doc_id"), "query_id")
+def _after_boundary(
+    hits: DataFrame, titles: DataFrame, state: DataFrame, threshold: float | str, keys: list[str]
+) -> DataFrame:
+    """Hits of unfinished groups past the last folded hit and far from every kept title."""
+    joined = hits.join(state.select(*keys, "kept", "last_score", "last_doc_id"), keys)
+    threshold = F.col(threshold) if isinstance(threshold, str) else threshold
     later = (F.col("score") < F.col("last_score")) | (
         (F.col("score") == F.col("last_score")) & (F.col("doc_id") > F.col("last_doc_id"))
     )
     far = F.forall("kept", lambda x: titles_far_apart(x["title"], F.col("title"), threshold))
-    return joined.where(later).join(titles, "doc_id").where(far).select("query_id", "doc_id", "score", "title")
+    return joined.where(later).join(titles, "doc_id").where(far).select(*keys, "doc_id", "score", "title")
 
 
 def diversify(
     hits: DataFrame,
     titles: DataFrame,
     k: int = DEFAULT_K,
-    threshold: float = DEFAULT_THRESHOLD,
+    threshold: float | str = DEFAULT_THRESHOLD,
     batch: int = DEFAULT_BATCH,
+    keys: tuple[str, ...] = ("query_id",),
 ) -> DataFrame:
-    """query_id, rank, doc_id, score, title: the greedy top-``k`` without near-duplicate titles."""
+    """keys, rank, doc_id, score, title: the greedy top-``k`` without near-duplicate titles.
+
+    ``keys`` name the groups that are walked separately (by default one per query).
+    ``threshold`` is a number, or the name of a column holding each group's threshold,
+    so that several thresholds can be walked in one pass.
+    """
     if k < 1 or batch < 1:
         raise ValueError("k and batch must be positive")
     checkpoint_root(hits.sparkSession)
-    hits = hits.select("query_id", "doc_id", "score")
+    keys = list(keys)
+    extra = [threshold] if isinstance(threshold, str) and threshold not in keys else []
+    hits = hits.select(*keys, *extra, "doc_id", "score")
+    keys = keys + extra
     titles = titles.select("doc_id", "title")
 
-    # First round: titles are looked up only for each query's best batch + 1 hits.
-    w = Window.partitionBy("query_id").orderBy(*hit_order())
+    # First round: titles are looked up only for each group's best batch + 1 hits.
+    w = Window.partitionBy(*keys).orderBy(*hit_order())
     first = hits.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= batch + 1).drop("rn")
-    state = _round(first.join(titles, "doc_id"), None, k, threshold, batch).checkpoint()
+    state = _round(first.join(titles, "doc_id"), None, k, threshold, batch, keys).checkpoint()
     finished = [state.where("done")]
     pending = state.where(~F.col("done"))
     rounds = 1
@@ -130,10 +145,10 @@ def diversify(
         if rounds > k + 1:
             raise RuntimeError("greedy filter did not converge")
         # Only unfinished queries are revisited; their titles are needed for pruning.
-        candidates = _after_boundary(hits, titles, pending, threshold)
-        nxt = _round(candidates, pending, k, threshold, batch)
-        # A query whose remaining hits were all pruned keeps what it has.
-        carried = pending.join(nxt.select("query_id"), "query_id", "left_anti").withColumn("done", F.lit(True))
+        candidates = _after_boundary(hits, titles, pending, threshold, keys)
+        nxt = _round(candidates, pending, k, threshold, batch, keys)
+        # A group whose remaining hits were all pruned keeps what it has.
+        carried = pending.join(nxt.select(*keys), keys, "left_anti").withColumn("done", F.lit(True))
         state = nxt.unionByName(carried).checkpoint()
         finished.append(state.where("done"))
         pending = state.where(~F.col("done"))
@@ -141,8 +156,8 @@ def diversify(
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)
-    return result.select("query_id", F.posexplode("kept").alias("pos0", "hit")).select(
-        "query_id",
+    return result.select(*keys, F.posexplode("kept").alias("pos0", "hit")).select(
+        *keys,
         (F.col("pos0") + 1).cast("int").alias("rank"),
         F.col("hit.doc_id").alias("doc_id"),
         F.col("hit.score").alias("score"),
