@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsrank.functions.dph import dph_term_score, mean_length
-from newsrank.operators import analysis, evaluation, profiles, ranking, scoring, sketches, versions
+from newsrank.operators import analysis, duplicates, evaluation, learning, profiles, ranking, scoring, sketches, versions
 from newsrank.operators.analysis import Analyzer
 from newsrank.operators.sequences import max_before
 from newsrank.plans import search as plan
@@ -577,3 +577,83 @@ def tune_search_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Judged quality of the final ranking over a grid of thresholds and paragraph limits."""
     t = Tables(spark, folder)
     return tuning.tune_search_parameters(t.articles, t.queries, t.stopwords, t.judgments)
+
+
+# --- corpus-scale analyses -----------------------------------------------------------------
+
+
+def _ordered_scores(term_scores: DataFrame, key: str) -> DataFrame:
+    return scoring.score_documents(term_scores.withColumnRenamed(key, "query_id")).withColumnRenamed("query_id", key)
+
+
+def known_item_retrieval(spark: SparkSession, folder: str) -> DataFrame:
+    """Every title used as a query: how many candidates it has and where its article ranks."""
+    t, analyzer, idx = _index(spark, folder)
+    stats = idx.corpus_stats()
+    if stats is None:
+        return spark.createDataFrame([], "doc_id string, n_terms int, n_candidates bigint, self_rank bigint, n_same_score bigint")
+    titles = idx.docs.select(F.col("doc_id").alias("query_id"), F.col("title").alias("query"))
+    analyzed = analysis.analyze_queries(titles, analyzer).where(F.size("terms") > 0)
+    scores = plan.score_queries(idx, analyzed, stats).withColumnRenamed("query_id", "item")
+    own = scores.where(F.col("item") == F.col("doc_id")).select("item", F.col("score").alias("own"))
+    better = (F.col("score") > F.col("own")) | ((F.col("score") == F.col("own")) & (F.col("doc_id") < F.col("item")))
+    per_item = scores.join(own, "item").groupBy("item").agg(
+        F.count(F.lit(1)).alias("n_candidates"),
+        (F.sum(F.when(better, 1).otherwise(0)) + 1).cast("long").alias("self_rank"),
+        F.sum(F.when((F.col("score") == F.col("own")) & (F.col("doc_id") != F.col("item")), 1).otherwise(0)).cast("long").alias("n_same_score"),
+    )
+    return analyzed.select(F.col("query_id").alias("item"), F.size("terms").cast("int").alias("n_terms")).join(
+        per_item, "item"
+    ).select(F.col("item").alias("doc_id"), "n_terms", "n_candidates", "self_rank", "n_same_score")
+
+
+def approx_near_duplicate_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of documents whose 5-term shingle sets nearly coincide (MinHash, verified)."""
+    t, analyzer = _setup(spark, folder)
+    return duplicates.near_duplicate_pairs(analysis.analyze_documents(t.articles, analyzer))
+
+
+def topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped into topics by their analyzed terms."""
+    t, analyzer = _setup(spark, folder)
+    docs = analysis.analyze_documents(t.articles, analyzer).checkpoint()
+    return learning.topic_clusters(docs)
+
+
+def _reranking_candidates(spark: SparkSession, folder: str):
+    t, analyzer, idx, stats, aq = _hits(spark, folder)
+    matches = scoring.match_candidates(idx.postings, scoring.query_terms(aq))
+    truncated = scoring.score_documents(scoring.score_terms(matches, idx.lexicon, stats))
+    exact = scoring.score_documents(scoring.score_terms(matches, idx.lexicon, stats, "exact"))
+    ranked = ranking.rank_results(truncated).where(F.col("rank") <= learning.CANDIDATES)
+    matched = matches.groupBy("query_id", "doc_id").agg(
+        F.count(F.lit(1)).alias("n_matched"), F.first("query_length").alias("query_length"),
+        F.first("doc_length").alias("doc_length"),
+    )
+    cands = ranked.join(exact.withColumnRenamed("score", "score_exact"), ["query_id", "doc_id"]).join(
+        matched, ["query_id", "doc_id"]
+    )
+    titled = cands.join(idx.docs.select("doc_id", "title"), "doc_id").join(aq.select("query_id", "terms"), "query_id")
+    title_terms = analyzer.terms("title")
+    with_title = titled.withColumn("_tt", title_terms).withColumn(
+        "title_matched", F.size(F.filter("terms", lambda x: F.array_contains(F.col("_tt"), x)))
+    ).drop("_tt", "terms", "title")
+    return t, learning.ranking_features(with_title).checkpoint()
+
+
+def learn_to_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Rerank each held-out query's best DPH candidates with a model learned from judgments."""
+    t, cands = _reranking_candidates(spark, folder)
+    held_out = F.col("query_id") % 5 == 0
+    labels = evaluation.resolve_judgments(t.judgments.where(~held_out)).select(
+        "query_id", "doc_id", (F.col("relevance") >= 1).cast("double").alias("label")
+    )
+    training = cands.where(~held_out).join(labels, ["query_id", "doc_id"], "left").fillna(0.0, ["label"])
+    classes = {r.label for r in training.select("label").distinct().collect()}
+    test = cands.where(held_out)
+    if classes != {0.0, 1.0}:
+        # Nothing to learn from: keep the ranking model's order and scores.
+        return test.where(F.col("rank") <= 10).select("query_id", F.col("rank").cast("int"), "doc_id", "score")
+    model = learning.train_reranker(training)
+    model.write().overwrite().save(scratch_path(spark, "reranker"))
+    return learning.rerank(model, test)
