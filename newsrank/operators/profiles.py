@@ -13,8 +13,9 @@ VALIDATION_RULES = ("null_title", "empty_title", "null_contents", "no_paragraphs
 def publication_month(published_date: Column | str = "published_date") -> Column:
     """First day of the UTC month of an epoch-millisecond date; null for null or 0."""
     ms = F.col(published_date) if isinstance(published_date, str) else published_date
-    ts = F.timestamp_millis(ms)
-    return F.when(ms.isNull() | (ms == 0), F.lit(None).cast("date")).otherwise(F.trunc(F.to_date(ts), "month"))
+    # Day arithmetic on the epoch keeps the month in UTC whatever the session time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(ms / F.lit(86_400_000)).cast("int"))
+    return F.when(ms.isNull() | (ms == 0), F.lit(None).cast("date")).otherwise(F.trunc(day, "month"))
 
 
 def validate_articles(articles: DataFrame) -> DataFrame:
