@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsrank.functions.distance import title_distance, titles_far_apart
+from newsrank.operators.sequences import number_within
 from newsrank.session import checkpoint_root
 
 DEFAULT_K = 10
@@ -37,12 +38,19 @@ def hit_order() -> tuple[Column, Column]:
 
 
 def rank_results(hits: DataFrame, k: int | None = None) -> DataFrame:
-    """query_id, rank, doc_id, score: hits numbered from 1 per query, optionally cut at ``k``."""
-    w = Window.partitionBy("query_id").orderBy(*hit_order())
-    ranked = hits.select("query_id", "doc_id", "score").withColumn("rank", F.row_number().over(w))
+    """query_id, rank, doc_id, score: hits numbered from 1 per query, optionally cut at ``k``.
+
+    With a cut, a window limit keeps ``k`` rows per query in every task before the
+    shuffle.  Without one, every hit needs its exact position, so the numbering is
+    spread over range-partitioned chunks (a query may hold most of the hits).
+    """
+    hits = hits.select("query_id", "doc_id", "score")
     if k is not None:
-        ranked = ranked.where(F.col("rank") <= int(k))
-    return ranked.select("query_id", "rank", "doc_id", "score")
+        w = Window.partitionBy("query_id").orderBy(*hit_order())
+        ranked = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= int(k))
+    else:
+        ranked = number_within(hits, ["query_id"], list(hit_order()), "rank")
+    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
 
 
 def title_distances(ranked: DataFrame, titles: DataFrame, k: int = DEFAULT_K, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

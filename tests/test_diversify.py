@@ -55,3 +55,16 @@ def test_matches_sequential_loop(spark, seed):
             if kept:
                 expected[q] = [d for d, _, _ in kept]
         assert got == expected
+
+
+def test_rank_results_numbers_every_hit(spark):
+    from newsrank.operators.ranking import rank_results
+
+    rows = [(1 if i % 3 else 2, f"d{i:03d}", float(i % 7)) for i in range(200)]
+    hdf = spark.createDataFrame(rows, "query_id long, doc_id string, score double")
+    got = sorted((r.query_id, r.rank, r.doc_id) for r in rank_results(hdf).collect())
+    want = []
+    for q in (1, 2):
+        hits = sorted((h for h in rows if h[0] == q), key=lambda h: (-h[2], h[1]))
+        want += [(q, i + 1, h[1]) for i, h in enumerate(hits)]
+    assert got == sorted(want)
