@@ -62,7 +62,7 @@ _READ_SCHEMA = StructType([StructField("value", StringType()), StructField("repo
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """report_key, query, report read back from a report folder."""
-    raw = spark.read.schema(_READ_SCHEMA).option("wholetext", True).text(path)
+    raw = spark.read.schema(_READ_SCHEMA).text(path, wholetext=True)
     report = F.regexp_replace(F.col("value"), r"\n$", "")
     return raw.select(
         "report_key",
