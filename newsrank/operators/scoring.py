@@ -35,9 +35,9 @@ def match_candidates(postings: DataFrame, qterms: DataFrame) -> DataFrame:
 def score_terms(
     matches: DataFrame, lexicon: DataFrame, stats: CorpusStats, arithmetic: str = "truncated"
 ) -> DataFrame:
-    """Matches plus cf and the DPH term_score."""
+    """Matches plus cf and the DPH term_score (cf is looked up unless already present)."""
     avgdl = mean_length(stats.n_docs, stats.total_terms, arithmetic)
-    scored = matches.join(lexicon.select("term", "cf"), "term")
+    scored = matches if "cf" in matches.columns else matches.join(lexicon.select("term", "cf"), "term")
     return scored.withColumn(
         "term_score",
         dph_term_score(
@@ -46,6 +46,22 @@ def score_terms(
     )
 
 
+def score_query_terms(
+    postings: DataFrame, lexicon: DataFrame, qterms: DataFrame, stats: CorpusStats, arithmetic: str = "truncated"
+) -> DataFrame:
+    """Term scores of every match, with cf attached to the query terms before matching.
+
+    The lexicon meets only the (small) query-term table, so the postings side of the
+    plan is joined once, against a table the size of the queries' terms, and is never
+    shuffled to meet the lexicon.
+    """
+    with_cf = qterms.join(lexicon.select("term", "cf"), "term")
+    matches = with_cf.join(postings, "term").select(
+        "query_id", "query_length", "pos", "term", "cf", "doc_id", "tf", "doc_length"
+    )
+    return score_terms(matches, lexicon, stats, arithmetic)
+
+
 def score_documents(term_scores: DataFrame) -> DataFrame:
     """query_id, doc_id, score: term scores summed in query-term order over the query length.
 

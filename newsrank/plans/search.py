@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from newsrank.operators.analysis import DEFAULT_PARAGRAPHS, Analyzer, analyze_corpus, analyze_queries
 from newsrank.operators.index import CorpusStats, corpus_stats, lexicon, term_frequencies
 from newsrank.operators.ranking import DEFAULT_BATCH, DEFAULT_K, DEFAULT_THRESHOLD, diversify
-from newsrank.operators.scoring import match_candidates, query_terms, score_documents, score_terms
+from newsrank.operators.scoring import query_terms, score_documents, score_query_terms
 from newsrank.schemas import RESULT
 from newsrank.session import checkpoint_root
 
@@ -42,10 +42,13 @@ def index_from_documents(analyzed: DataFrame, materialize: bool = True) -> Searc
     postings = term_frequencies(analyzed)
     if materialize:
         postings = postings.checkpoint()
+    lex = lexicon(postings)
+    if materialize:
+        lex = lex.checkpoint()
     return SearchIndex(
         docs=analyzed.select("doc_id", "title", "doc_length"),
         postings=postings,
-        lexicon=lexicon(postings),
+        lexicon=lex,
         stats=corpus_stats(analyzed),
     )
 
@@ -66,8 +69,8 @@ def score_queries(
     index: SearchIndex, analyzed_queries: DataFrame, stats: CorpusStats, arithmetic: str = "truncated"
 ) -> DataFrame:
     """query_id, doc_id, score for every candidate of every analyzed query."""
-    matches = match_candidates(index.postings, query_terms(analyzed_queries))
-    return score_documents(score_terms(matches, index.lexicon, stats, arithmetic))
+    scored = score_query_terms(index.postings, index.lexicon, query_terms(analyzed_queries), stats, arithmetic)
+    return score_documents(scored)
 
 
 def empty_results(spark: SparkSession) -> DataFrame:
