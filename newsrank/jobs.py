@@ -19,7 +19,7 @@ from newsrank.plans import search as plan
 from newsrank.plans import maintenance, tuning
 from newsrank.plans.maintenance import load_index, store_index
 from newsrank.plans.reports import read_reports, render_reports, write_reports
-from newsrank.session import scratch_path
+from newsrank.session import materialize, scratch_path
 from newsrank.sources import feed as feedsrc
 from newsrank.streaming import feed as streams
 from newsrank.sources.tables import Tables
@@ -616,7 +616,7 @@ def approx_near_duplicate_articles(spark: SparkSession, folder: str) -> DataFram
 def topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped into topics by their analyzed terms."""
     t, analyzer = _setup(spark, folder)
-    docs = analysis.analyze_documents(t.articles, analyzer).checkpoint()
+    docs = materialize(analysis.analyze_documents(t.articles, analyzer), "analyzed")
     return learning.topic_clusters(docs)
 
 
@@ -638,7 +638,7 @@ def _reranking_candidates(spark: SparkSession, folder: str):
     with_title = titled.withColumn("_tt", title_terms).withColumn(
         "title_matched", F.size(F.filter("terms", lambda x: F.array_contains(F.col("_tt"), x)))
     ).drop("_tt", "terms", "title")
-    return t, learning.ranking_features(with_title).checkpoint()
+    return t, materialize(learning.ranking_features(with_title), "reranking-candidates")
 
 
 def learn_to_rank(spark: SparkSession, folder: str) -> DataFrame:

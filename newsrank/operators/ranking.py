@@ -15,8 +15,9 @@ The walk is exact without ever holding a query's whole hit list in one row:
    (it can never be kept), and repeat.  After that pruning the first remaining hit is
    always kept, so no query needs more than ``k`` rounds.
 
-The state between rounds is at most ``k`` hits per unfinished query; it is written
-with a reliable checkpoint, so each round starts from a short lineage.
+The hits are written once as a table; the state between rounds is at most ``k`` hits
+per unfinished query and is written as a table too, so each round starts from a short
+lineage.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from newsrank.functions.distance import title_distance, titles_far_apart
 from newsrank.operators.sequences import number_within
-from newsrank.session import checkpoint_root
+from newsrank.session import materialize
 
 DEFAULT_K = 10
 DEFAULT_THRESHOLD = 0.5
@@ -134,17 +135,17 @@ def diversify(
     """
     if k < 1 or batch < 1:
         raise ValueError("k and batch must be positive")
-    checkpoint_root(hits.sparkSession)
     keys = list(keys)
     extra = [threshold] if isinstance(threshold, str) and threshold not in keys else []
-    hits = hits.select(*keys, *extra, "doc_id", "score")
+    # Every round reads the hits again; writing them once spares re-running the scoring.
+    hits = materialize(hits.select(*keys, *extra, "doc_id", "score"), "greedy-hits")
     keys = keys + extra
     titles = titles.select("doc_id", "title")
 
     # First round: titles are looked up only for each group's best batch + 1 hits.
     w = Window.partitionBy(*keys).orderBy(*hit_order())
     first = hits.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= batch + 1).drop("rn")
-    state = _round(first.join(titles, "doc_id"), None, k, threshold, batch, keys).checkpoint()
+    state = materialize(_round(first.join(titles, "doc_id"), None, k, threshold, batch, keys), "greedy-state")
     finished = [state.where("done")]
     pending = state.where(~F.col("done"))
     rounds = 1
@@ -157,7 +158,7 @@ def diversify(
         nxt = _round(candidates, pending, k, threshold, batch, keys)
         # A group whose remaining hits were all pruned keeps what it has.
         carried = pending.join(nxt.select(*keys), keys, "left_anti").withColumn("done", F.lit(True))
-        state = nxt.unionByName(carried).checkpoint()
+        state = materialize(nxt.unionByName(carried), "greedy-state")
         finished.append(state.where("done"))
         pending = state.where(~F.col("done"))
 

@@ -85,3 +85,52 @@ def previous_value(
 def max_before(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
     """Add ``name``: the greatest ``value`` over all rows strictly earlier in a global ``order``."""
     return running_within(df, [], order, F.col(value), name, "max", inclusive=False)
+
+
+def counted_with_next(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    counts: Column,
+    number: str,
+    value: str,
+    following: str,
+) -> DataFrame:
+    """Add ``number``, the running sum of ``counts`` within each group in ``order``
+    (current row included), and ``following``, ``value`` of the next row of the same
+    group (null for the last row).
+
+    Both come from one range shuffle: each chunk reports its row count, its sum of
+    ``counts`` and its first ``value``; a chunk's rows then add the sums of earlier
+    chunks, and its last row takes the first ``value`` of the next chunk.
+    """
+    group = list(group)
+    chunks = _chunked(df.withColumn("_c", counts), group, order)
+    w = Window.partitionBy(_PID, *group).orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (
+        chunks.withColumn("_rn", F.row_number().over(w))
+        .withColumn("_lead", F.lead(value).over(w))
+        .withColumn("_local", F.sum("_c").over(running))
+    )
+    per_chunk = local.groupBy(_PID, *group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("_c").alias("_total"),
+        F.min_by(F.col(value), F.col("_rn")).alias("_first"),
+    )
+    by_chunk = Window.partitionBy(*group).orderBy(_PID)
+    carry = per_chunk.select(
+        _PID,
+        *group,
+        "_n",
+        F.sum("_total").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        F.lead("_first").over(by_chunk).alias("_next_first"),
+    )
+    joined = local.join(carry, [_PID, *group])
+    nxt = F.when(F.col("_rn") == F.col("_n"), F.col("_next_first")).otherwise(F.col("_lead"))
+    total = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    return (
+        joined.withColumn(number, total.cast("long"))
+        .withColumn(following, nxt)
+        .drop(_PID, "_c", "_rn", "_lead", "_local", "_n", "_carry", "_next_first")
+    )

@@ -17,7 +17,7 @@ from newsrank.operators.index import CorpusStats, corpus_stats, lexicon, term_fr
 from newsrank.operators.ranking import DEFAULT_BATCH, DEFAULT_K, DEFAULT_THRESHOLD, diversify
 from newsrank.operators.scoring import query_terms, score_documents, score_query_terms
 from newsrank.schemas import RESULT
-from newsrank.session import checkpoint_root
+from newsrank.session import materialize as materialize_table
 
 
 @dataclass(frozen=True)
@@ -37,14 +37,13 @@ class SearchIndex:
 def index_from_documents(analyzed: DataFrame, materialize: bool = True) -> SearchIndex:
     """Index tables from analyzed documents (doc_id, title, terms, doc_length)."""
     if materialize:
-        checkpoint_root(analyzed.sparkSession)
-        analyzed = analyzed.checkpoint()
+        analyzed = materialize_table(analyzed, "analyzed")
     postings = term_frequencies(analyzed)
     if materialize:
-        postings = postings.checkpoint()
+        postings = materialize_table(postings, "postings")
     lex = lexicon(postings)
     if materialize:
-        lex = lex.checkpoint()
+        lex = materialize_table(lex, "lexicon")
     return SearchIndex(
         docs=analyzed.select("doc_id", "title", "doc_length"),
         postings=postings,

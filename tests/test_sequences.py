@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from newsrank.operators.sequences import max_before, number_within, previous_value, running_within
+from newsrank.operators.sequences import counted_with_next, max_before, number_within, previous_value, running_within
 
 
 def skewed(spark, seed=7):
@@ -47,3 +47,16 @@ def test_global_max_before(spark):
         expected[r.t] = best
         best = r.v if best is None else max(best, r.v)
     assert {r.t: r.m for r in got.collect()} == expected
+
+
+def test_counted_with_next_equals_windows(spark):
+    # Null values and zero counts sit next to chunk boundaries of the hot key.
+    df = skewed(spark).withColumn("v", F.when(F.col("t") % 7 == 0, F.lit(None)).otherwise(F.col("v"))).withColumn(
+        "c", (F.col("t") % 3 != 0).cast("long")
+    )
+    got = counted_with_next(df, ["key"], [F.col("t").asc()], F.col("c"), "n", "v", "nv")
+    w = Window.partitionBy("key").orderBy("t")
+    want = df.withColumn("n", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "nv", F.lead("v").over(w)
+    )
+    assert sorted(got.select("t", "n", "nv").collect()) == sorted(want.select("t", "n", "nv").collect())
