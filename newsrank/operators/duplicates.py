@@ -6,6 +6,7 @@ Each document with at least ``shingle`` terms becomes the set of its runs of
 exploded shingles; documents that agree on all ``rows`` values of some band become
 candidates.  Every candidate pair is then verified with its exact Jaccard similarity,
 so no listed pair is below ``min_similarity`` and each listed similarity is exact.
+Documents sharing one shingle set are hashed once, through a representative.
 
 With 10 bands of 4 rows a pair of similarity 0.9 becomes a candidate with probability
 1 - (1 - 0.9^4)^10 > 0.9999.
@@ -40,15 +41,22 @@ def minhash_signatures(sets: DataFrame, n_hashes: int) -> DataFrame:
     )
 
 
-def near_duplicate_pairs(
-    docs: DataFrame,
-    shingle: int = SHINGLE,
-    bands: int = BANDS,
-    rows: int = ROWS,
-    min_similarity: float = MIN_SIMILARITY,
-) -> DataFrame:
-    """doc_a, doc_b, similarity for verified near-duplicate pairs (doc_a < doc_b)."""
-    sets = shingle_sets(docs, shingle)
+def shared_sets(sets: DataFrame) -> DataFrame:
+    """doc_id, rep, shingles: each document with the smallest doc_id holding the same set.
+
+    The representative is a grouped ``min`` (partial before the shuffle), so a set held
+    by a third of all documents costs one row per task; the join back to every document
+    is an equi-join that adaptive execution splits when one set is hot.
+    """
+    keyed = sets.select("doc_id", F.array_sort("shingles").alias("shingles")).withColumn(
+        "_h", F.xxhash64("shingles")
+    )
+    reps = keyed.groupBy("_h", "shingles").agg(F.min("doc_id").alias("rep"))
+    return keyed.join(reps, ["_h", "shingles"]).select("doc_id", "rep", "shingles")
+
+
+def _verified_pairs(sets: DataFrame, bands: int, rows: int, min_similarity: float) -> DataFrame:
+    """doc_a, doc_b, similarity for LSH candidates among ``sets`` with verified Jaccard."""
     sigs = minhash_signatures(sets, bands * rows)
     banded = sigs.select(
         "doc_id",
@@ -64,3 +72,32 @@ def near_duplicate_pairs(
     both = candidates.join(sa, "doc_a").join(sb, "doc_b")
     sim = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
     return both.select("doc_a", "doc_b", sim.alias("similarity")).where(F.col("similarity") >= min_similarity)
+
+
+def near_duplicate_pairs(
+    docs: DataFrame,
+    shingle: int = SHINGLE,
+    bands: int = BANDS,
+    rows: int = ROWS,
+    min_similarity: float = MIN_SIMILARITY,
+) -> DataFrame:
+    """doc_a, doc_b, similarity for verified near-duplicate pairs (doc_a < doc_b).
+
+    Documents with the same shingle set are hashed and verified once, through their
+    representative; their pairs are listed at the end.  Copies of one text therefore
+    never fill a band bucket: every bucket pair is a pair of distinct sets, and the
+    only pairs formed beyond the candidates are the listed ones.
+    """
+    members = shared_sets(shingle_sets(docs, shingle))
+    distinct_sets = members.where(F.col("doc_id") == F.col("rep")).select("doc_id", "shingles")
+    between = _verified_pairs(distinct_sets, bands, rows, min_similarity)
+    m = members.select("doc_id", "rep")
+    ma = m.select(F.col("rep").alias("doc_a"), F.col("doc_id").alias("x"))
+    mb = m.select(F.col("rep").alias("doc_b"), F.col("doc_id").alias("y"))
+    spread = between.join(ma, "doc_a").join(mb, "doc_b").select(
+        F.least("x", "y").alias("doc_a"), F.greatest("x", "y").alias("doc_b"), "similarity"
+    )
+    same = m.alias("p").join(m.alias("q"), "rep").where(F.col("p.doc_id") < F.col("q.doc_id")).select(
+        F.col("p.doc_id").alias("doc_a"), F.col("q.doc_id").alias("doc_b"), F.lit(1.0).alias("similarity")
+    )
+    return spread.unionByName(same)
