@@ -317,7 +317,7 @@ def partition_corpus_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Store the deduplicated corpus partitioned by month and report each partition."""
     corpus = analysis.dedupe_articles(Tables(spark, folder).articles)
     path = scratch_path(spark, "corpus_by_month")
-    corpus.withColumn("month", profiles.publication_month()).write.mode("overwrite").partitionBy("month").parquet(path)
+    corpus.withColumn("month", profiles.publication_month()).write.partitionBy("month").parquet(path)
     stored = spark.read.parquet(path)
     return stored.groupBy(F.col("month").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("n_articles"),
@@ -655,5 +655,5 @@ def learn_to_rank(spark: SparkSession, folder: str) -> DataFrame:
         # Nothing to learn from: keep the ranking model's order and scores.
         return test.where(F.col("rank") <= 10).select("query_id", F.col("rank").cast("int"), "doc_id", "score")
     model = learning.train_reranker(training)
-    model.write().overwrite().save(scratch_path(spark, "reranker"))
+    model.write().save(scratch_path(spark, "reranker"))
     return learning.rerank(model, test)

@@ -6,7 +6,7 @@ documents are kept, and the lexicon and statistics are corrected by deltas.  The
 result equals a rebuild on the merged corpus.
 
 ``nightly_refresh`` runs the daily cycle as resumable steps, each of which writes its
-table and is skipped when a later run finds the table complete.
+table to a new attempt folder and is skipped when a later run finds a committed one.
 
 ``answer_new_queries`` appends rankings for queries whose text has no stored answer
 and copies stored hits to new ids of known texts.
@@ -24,13 +24,14 @@ from newsrank.operators.index import corpus_stats, term_frequencies
 from newsrank.operators.versions import feed_changes, upsert_feed_into_articles
 from newsrank.plans.reports import render_reports, write_reports
 from newsrank.plans.search import SearchIndex, build_index, search
+from newsrank.session import first_complete_attempt, is_complete, new_attempt
 from newsrank.sources.feed import dedupe_feed, quarantine_feed
 
 
 def store_index(idx: SearchIndex, path: str) -> SearchIndex:
     """Write docs, postings, lexicon and stats under ``path`` and read them back."""
     for name in ("docs", "postings", "lexicon", "stats"):
-        getattr(idx, name).write.mode("overwrite").parquet(f"{path}/{name}")
+        getattr(idx, name).write.parquet(f"{path}/{name}")
     return load_index(idx.docs.sparkSession, path)
 
 
@@ -80,18 +81,10 @@ def refresh_index(
 
     refreshed = store_index(SearchIndex(docs, postings, lexicon, corpus_stats(docs)), path)
     spark = articles.sparkSession
-    dedupe_feed(feed).select("feed_offset").write.mode("overwrite").parquet(f"{path}/applied_offsets")
+    dedupe_feed(feed).select("feed_offset").write.parquet(f"{path}/applied_offsets")
     return SearchIndex(refreshed.docs, refreshed.postings, refreshed.lexicon, spark.read.parquet(f"{path}/stats"))
 
 
-def _step_done(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
-
-
 def nightly_refresh(
     articles: DataFrame,
     feed: DataFrame,
@@ -101,30 +94,31 @@ def nightly_refresh(
 ) -> DataFrame:
     """Merge the feed, refresh the index, answer every query and write the reports.
 
-    Every step writes a table under ``work``; a step whose table is complete is not run
-    again, so a stopped run resumes from the last finished step and a rerun gives the
-    same tables.
+    Every step writes its table to a new attempt folder under ``work/<step>``; a step
+    with a committed attempt is not run again, so a stopped run resumes from the last
+    finished step and a rerun returns the same tables.  An attempt that a stop left
+    unfinished is ignored, not removed.
     """
     spark = articles.sparkSession
     analyzer = Analyzer.from_table(stopwords)
 
-    def step(name: str, make) -> str:
-        path = f"{work.rstrip('/')}/{name}"
-        if not _step_done(spark, path):
-            make(path)
+    def step(name: str, make, marker: str = "") -> str:
+        root = f"{work.rstrip('/')}/{name}"
+        done = first_complete_attempt(spark, root, marker)
+        if done is not None:
+            return done
+        path = new_attempt(root)
+        make(path)
         return path
 
-    corpus_path = step("corpus", lambda p: upsert_feed_into_articles(articles, feed).write.mode("overwrite").parquet(p))
-    step("quarantine", lambda p: quarantine_feed(feed).write.mode("overwrite").parquet(p))
-    index_path = f"{work.rstrip('/')}/index"
-    if not _step_done(spark, f"{index_path}/stats"):
-        store_index(build_index(spark.read.parquet(corpus_path), analyzer), index_path)
+    corpus_path = step("corpus", lambda p: upsert_feed_into_articles(articles, feed).write.parquet(p))
+    step("quarantine", lambda p: quarantine_feed(feed).write.parquet(p))
+    # The statistics table is written last, so its marker stands for the whole index.
+    index_path = step("index", lambda p: store_index(build_index(spark.read.parquet(corpus_path), analyzer), p), "stats")
     idx = load_index(spark, index_path)
-    results_path = step("results", lambda p: search(idx, queries, analyzer).write.mode("overwrite").parquet(p))
+    results_path = step("results", lambda p: search(idx, queries, analyzer).write.parquet(p))
     results = spark.read.parquet(results_path)
-    reports_path = f"{work.rstrip('/')}/reports"
-    if not _step_done(spark, reports_path):
-        write_reports(render_reports(results), reports_path)
+    step("reports", lambda p: write_reports(render_reports(results), p))
     return results
 
 
@@ -139,7 +133,7 @@ def answer_new_queries(
     """
     spark = queries.sparkSession
     answered_path, results_path = f"{store}/answered", f"{store}/results"
-    have = _step_done(spark, answered_path)
+    have = is_complete(spark, answered_path)
     answered = spark.read.parquet(answered_path) if have else spark.createDataFrame([], "query_id bigint, query string")
     pending = queries.select("query_id", "query").join(answered.select("query_id"), "query_id", "left_anti")
     known_text = pending.join(answered.select("query").distinct(), "query", "left_semi")

@@ -9,6 +9,7 @@ private temporary folder, so tests and single-machine runs work unchanged.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +46,39 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def new_attempt(root: str) -> str:
+    """A fresh ``attempt=`` folder under ``root``; names sort by creation time."""
+    return f"{root.rstrip('/')}/attempt=a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def complete_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Committed attempt folders matching ``pattern`` (which ends in ``attempt=*``), by name."""
+    fs, p = _fs(spark, f"{pattern.rstrip('/')}/_SUCCESS")
+    found = fs.globStatus(p) or []
+    return sorted(str(s.getPath().getParent().toString()) for s in found)
+
+
+def first_complete_attempt(spark: SparkSession, root: str, marker: str = "") -> str | None:
+    """The earliest attempt under ``root`` whose write (or ``marker`` sub-table) committed.
+
+    Attempts that never committed are left where they are and ignored, so a stopped
+    run is resumed by writing a new attempt, never by removing the old one.
+    """
+    sub = f"/{marker}" if marker else ""
+    for path in complete_attempts(spark, f"{root.rstrip('/')}/attempt=*{sub}"):
+        return path[: len(path) - len(sub)] if sub else path
+    return None

@@ -1,3 +1,4 @@
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -64,4 +65,20 @@ def test_nightly_resumes_and_reruns_identically(spark, data_dir, tmp_folder):
     analyzer = Analyzer.from_table(t.stopwords)
     merged = upsert_feed_into_articles(t.articles, t.article_feed)
     assert rows(first, cols) == rows(search(build_index(merged, analyzer), t.queries, analyzer), cols)
-    assert os.path.exists(os.path.join(work, "reports", "_SUCCESS"))
+    assert len(glob.glob(os.path.join(work, "reports", "attempt=*", "_SUCCESS"))) == 1
+
+
+def test_nightly_resumes_past_an_unfinished_attempt(spark, data_dir, tmp_folder):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    work = os.path.join(tmp_folder, "nightly")
+    # An attempt a stop left behind: files but no commit marker.
+    stale = os.path.join(work, "results", "attempt=a0")
+    os.makedirs(stale)
+    with open(os.path.join(stale, "part-00000.parquet"), "wb") as fh:
+        fh.write(b"not parquet")
+    got = maintenance.nightly_refresh(t.articles, t.article_feed, t.queries, t.stopwords, work)
+    analyzer = Analyzer.from_table(t.stopwords)
+    merged = upsert_feed_into_articles(t.articles, t.article_feed)
+    cols = ["query_id", "rank", "doc_id", "score", "title"]
+    assert rows(got, cols) == rows(search(build_index(merged, analyzer), t.queries, analyzer), cols)
+    assert os.path.exists(os.path.join(stale, "part-00000.parquet"))
