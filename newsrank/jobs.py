@@ -17,7 +17,7 @@ from newsrank.operators.analysis import Analyzer
 from newsrank.operators.sequences import max_before
 from newsrank.plans import search as plan
 from newsrank.plans import maintenance, tuning
-from newsrank.plans.maintenance import load_index, store_index
+from newsrank.plans.maintenance import load_index
 from newsrank.plans.reports import read_reports, render_reports, write_reports
 from newsrank.session import materialize, scratch_path
 from newsrank.sources import feed as feedsrc
@@ -114,9 +114,8 @@ def doc_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_index(spark: SparkSession, folder: str) -> DataFrame:
     """Build the index, store its four tables and return the stored postings."""
-    t, analyzer, idx = _index(spark, folder)
-    stored = store_index(idx, scratch_path(spark, "index"))
-    return stored.postings
+    t, analyzer = _setup(spark, folder)
+    return plan.build_index(t.articles, analyzer, path=scratch_path(spark, "index")).postings
 
 
 # --- matching and scoring --------------------------------------------------------------
@@ -206,9 +205,9 @@ def write_rankings(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_stored_index(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the index, then answer the queries from the stored tables only."""
-    t, analyzer, idx = _index(spark, folder)
+    t, analyzer = _setup(spark, folder)
     path = scratch_path(spark, "index")
-    store_index(idx, path)
+    plan.build_index(t.articles, analyzer, path=path)
     stored = load_index(spark, path)
     return plan.search(stored, t.queries, analyzer)
 
@@ -487,8 +486,8 @@ def assessment_pool(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store the index of the stored corpus, refresh it with the feed and return its postings."""
-    t, analyzer, idx = _index(spark, folder)
-    stored = store_index(idx, scratch_path(spark, "index"))
+    t, analyzer = _setup(spark, folder)
+    stored = plan.build_index(t.articles, analyzer, path=scratch_path(spark, "index"))
     refreshed = maintenance.refresh_index(stored, t.articles, t.article_feed, analyzer, scratch_path(spark, "index"))
     return refreshed.postings
 

@@ -114,7 +114,7 @@ def nightly_refresh(
     corpus_path = step("corpus", lambda p: upsert_feed_into_articles(articles, feed).write.parquet(p))
     step("quarantine", lambda p: quarantine_feed(feed).write.parquet(p))
     # The statistics table is written last, so its marker stands for the whole index.
-    index_path = step("index", lambda p: store_index(build_index(spark.read.parquet(corpus_path), analyzer), p), "stats")
+    index_path = step("index", lambda p: build_index(spark.read.parquet(corpus_path), analyzer, path=p), "stats")
     idx = load_index(spark, index_path)
     results_path = step("results", lambda p: search(idx, queries, analyzer).write.parquet(p))
     results = spark.read.parquet(results_path)

@@ -34,29 +34,42 @@ class SearchIndex:
         return CorpusStats.of(self.stats)
 
 
-def index_from_documents(analyzed: DataFrame, materialize: bool = True) -> SearchIndex:
-    """Index tables from analyzed documents (doc_id, title, terms, doc_length)."""
-    if materialize:
-        analyzed = materialize_table(analyzed, "analyzed")
-    postings = term_frequencies(analyzed)
-    if materialize:
-        postings = materialize_table(postings, "postings")
-    lex = lexicon(postings)
-    if materialize:
-        lex = materialize_table(lex, "lexicon")
-    return SearchIndex(
-        docs=analyzed.select("doc_id", "title", "doc_length"),
-        postings=postings,
-        lexicon=lex,
-        stats=corpus_stats(analyzed),
-    )
+def index_from_documents(analyzed: DataFrame, materialize: bool = True, path: str | None = None) -> SearchIndex:
+    """Index tables from analyzed documents (doc_id, title, terms, doc_length).
+
+    With ``materialize`` the analyzed documents, postings and lexicon are written once
+    and read back, so the stemmer runs once however many tables derive from them.
+    With ``path`` they are written there instead, together with ``docs`` and ``stats``
+    (last), which is the layout ``load_index`` reads; nothing is copied afterwards.
+    """
+    spark = analyzed.sparkSession
+
+    def put(df: DataFrame, name: str) -> DataFrame:
+        if path is not None:
+            df.write.parquet(f"{path}/{name}")
+            return spark.read.parquet(f"{path}/{name}")
+        return materialize_table(df, name) if materialize else df
+
+    analyzed = put(analyzed, "analyzed")
+    postings = put(term_frequencies(analyzed), "postings")
+    lex = put(lexicon(postings), "lexicon")
+    docs = analyzed.select("doc_id", "title", "doc_length")
+    stats = corpus_stats(analyzed)
+    if path is not None:
+        docs = put(docs, "docs")
+        stats = put(stats, "stats")
+    return SearchIndex(docs=docs, postings=postings, lexicon=lex, stats=stats)
 
 
 def build_index(
-    articles: DataFrame, analyzer: Analyzer, paragraphs: int | None = DEFAULT_PARAGRAPHS, materialize: bool = True
+    articles: DataFrame,
+    analyzer: Analyzer,
+    paragraphs: int | None = DEFAULT_PARAGRAPHS,
+    materialize: bool = True,
+    path: str | None = None,
 ) -> SearchIndex:
-    """Analyze the corpus once and build every index table from that analysis."""
-    return index_from_documents(analyze_corpus(articles, analyzer, paragraphs), materialize)
+    """Analyze the corpus once and build every index table from that analysis (stored at ``path`` if given)."""
+    return index_from_documents(analyze_corpus(articles, analyzer, paragraphs), materialize, path)
 
 
 def distinct_query_texts(queries: DataFrame) -> DataFrame:
