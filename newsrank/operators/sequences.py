@@ -95,14 +95,17 @@ def counted_with_next(
     number: str,
     value: str,
     following: str,
+    previous: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Add ``number``, the running sum of ``counts`` within each group in ``order``
     (current row included), and ``following``, ``value`` of the next row of the same
-    group (null for the last row).
+    group (null for the last row).  With ``previous=(column, name)`` also add ``name``,
+    ``column`` of the previous row of the same group (null for the first row).
 
-    Both come from one range shuffle: each chunk reports its row count, its sum of
-    ``counts`` and its first ``value``; a chunk's rows then add the sums of earlier
-    chunks, and its last row takes the first ``value`` of the next chunk.
+    All come from one range shuffle: each chunk reports its row count, its sum of
+    ``counts``, its first ``value`` and its last ``column``; a chunk's rows then add the
+    sums of earlier chunks, its last row takes the first ``value`` of the next chunk and
+    its first row the last ``column`` of the chunk before.
     """
     group = list(group)
     chunks = _chunked(df.withColumn("_c", counts), group, order)
@@ -113,24 +116,28 @@ def counted_with_next(
         .withColumn("_lead", F.lead(value).over(w))
         .withColumn("_local", F.sum("_c").over(running))
     )
-    per_chunk = local.groupBy(_PID, *group).agg(
+    edges = [
         F.count(F.lit(1)).alias("_n"),
         F.sum("_c").alias("_total"),
         F.min_by(F.col(value), F.col("_rn")).alias("_first"),
-    )
+    ]
+    if previous is not None:
+        local = local.withColumn("_lag", F.lag(previous[0]).over(w))
+        edges.append(F.max_by(F.col(previous[0]), F.col("_rn")).alias("_last"))
+    per_chunk = local.groupBy(_PID, *group).agg(*edges)
     by_chunk = Window.partitionBy(*group).orderBy(_PID)
-    carry = per_chunk.select(
-        _PID,
-        *group,
-        "_n",
+    carried = [
         F.sum("_total").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
         F.lead("_first").over(by_chunk).alias("_next_first"),
-    )
+    ]
+    if previous is not None:
+        carried.append(F.lag("_last").over(by_chunk).alias("_prev_last"))
+    carry = per_chunk.select(_PID, *group, "_n", *carried)
     joined = local.join(carry, [_PID, *group])
     nxt = F.when(F.col("_rn") == F.col("_n"), F.col("_next_first")).otherwise(F.col("_lead"))
     total = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
-    return (
-        joined.withColumn(number, total.cast("long"))
-        .withColumn(following, nxt)
-        .drop(_PID, "_c", "_rn", "_lead", "_local", "_n", "_carry", "_next_first")
-    )
+    out = joined.withColumn(number, total.cast("long")).withColumn(following, nxt)
+    if previous is not None:
+        prev = F.when(F.col("_rn") == 1, F.col("_prev_last")).otherwise(F.col("_lag"))
+        out = out.withColumn(previous[1], prev).drop("_lag", "_prev_last")
+    return out.drop(_PID, "_c", "_rn", "_lead", "_local", "_n", "_carry", "_next_first")

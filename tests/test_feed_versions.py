@@ -77,12 +77,23 @@ def test_hot_keys(spark, folder):
         assert r.share == pytest.approx(r.n_messages / len(msgs))
 
 
+def paragraphs(contents):
+    """Contents of the paragraph blocks (subtype 'paragraph' in any case), nulls included."""
+    if contents is None:
+        return []
+    return [b.get("content") for b in contents if b is not None and str(b.get("subtype")).lower() == "paragraph"
+            and b.get("subtype") is not None]
+
+
 def python_versions(folder):
     arts = pd.read_parquet(os.path.join(folder, "articles.parquet"))
     base = {}
     for a in arts.itertuples():
         date = None if pd.isna(a.published_date) else int(a.published_date)
-        key = (date is not None, date or 0, a.title is not None, a.title or "")
+        key = (
+            date is not None, date or 0, a.title is not None, a.title or "", a.article_url is not None,
+            a.article_url or "", a.author is not None, a.author or "", a.contents is not None,
+        )
         if a.id not in base or key > base[a.id][0]:
             base[a.id] = (key, a)
     changes = {}
@@ -96,10 +107,12 @@ def python_versions(folder):
         vs = []
         if i in base:
             a = base[i][1]
-            vs.append((0, None, None, False, a.title, a.author, None if pd.isna(a.published_date) else int(a.published_date)))
+            vs.append((0, None, None, False, a.title, a.author, None if pd.isna(a.published_date) else int(a.published_date),
+                       paragraphs(a.contents)))
         for n, (et, off, deleted, obj) in enumerate(sorted(changes.get(i, []), key=lambda c: (c[0], c[1])), 1):
             obj = obj or {}
-            vs.append((n, off, et, deleted, obj.get("title"), obj.get("author"), obj.get("published_date")))
+            vs.append((n, off, et, deleted, obj.get("title"), obj.get("author"), obj.get("published_date"),
+                       paragraphs(obj.get("contents"))))
         history[i] = vs
     return history
 
@@ -108,7 +121,7 @@ def test_versions_and_takedowns(spark, folder):
     history = python_versions(folder)
     want = []
     for i, vs in history.items():
-        for j, (n, off, et, deleted, title, author, date) in enumerate(vs):
+        for j, (n, off, et, deleted, title, author, date, _) in enumerate(vs):
             nxt = vs[j + 1][2] if j + 1 < len(vs) else None
             want.append((i, n, off, deleted, title, author, date, et is None, nxt is None))
     got = [
@@ -125,3 +138,15 @@ def test_versions_and_takedowns(spark, folder):
                 logs.append((v[1], i, was_live, restored))
     got = sorted((r.feed_offset, r.article_key, r.was_live, r.restored) for r in jobs.takedown_log(spark, folder).collect())
     assert got == sorted(logs)
+
+
+def test_revision_changes(spark, folder):
+    want = []
+    for i, vs in python_versions(folder).items():
+        for prev, cur in zip(vs, vs[1:]):
+            if prev[3] or cur[3]:
+                continue
+            old, new = Counter(prev[7]), Counter(cur[7])
+            want.append((i, cur[0], cur[4] != prev[4], cur[5] != prev[5], sum((new - old).values()), sum((old - new).values())))
+    got = [tuple(r) for r in jobs.revision_changes(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -54,9 +54,14 @@ def test_counted_with_next_equals_windows(spark):
     df = skewed(spark).withColumn("v", F.when(F.col("t") % 7 == 0, F.lit(None)).otherwise(F.col("v"))).withColumn(
         "c", (F.col("t") % 3 != 0).cast("long")
     )
-    got = counted_with_next(df, ["key"], [F.col("t").asc()], F.col("c"), "n", "v", "nv")
+    got = counted_with_next(df, ["key"], [F.col("t").asc()], F.col("c"), "n", "v", "nv", ("v", "pv"))
     w = Window.partitionBy("key").orderBy("t")
-    want = df.withColumn("n", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "nv", F.lead("v").over(w)
+    want = (
+        df.withColumn("n", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("nv", F.lead("v").over(w))
+        .withColumn("pv", F.lag("v").over(w))
     )
-    assert sorted(got.select("t", "n", "nv").collect()) == sorted(want.select("t", "n", "nv").collect())
+    cols = ["t", "n", "nv", "pv"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    plain = counted_with_next(df, ["key"], [F.col("t").asc()], F.col("c"), "n", "v", "nv")
+    assert "pv" not in plain.columns and plain.count() == df.count()
