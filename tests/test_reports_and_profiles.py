@@ -106,6 +106,20 @@ def test_tuning_grid_contains_the_default_setting(spark, data_dir):
     for name in ("mean_p_at_10", "mean_ndcg_at_10", "map"):
         a, b = getattr(row, name), getattr(summary, name)
         assert (a is None and b is None) or a == pytest.approx(b)
+    from newsrank.operators.evaluation import evaluate_rankings, resolve_judgments, summarize_evaluation
+    from newsrank.plans.search import search_articles
+    from newsrank.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    labels = resolve_judgments(t.judgments)
+    for threshold, paragraphs in ((0.5, 3), (0.3, None), (0.7, 10)):
+        hits = search_articles(t.articles, t.queries, t.stopwords, threshold=threshold, paragraphs=paragraphs)
+        direct = summarize_evaluation(evaluate_rankings(hits, labels)).first()
+        row = grid[(threshold, paragraphs)]
+        assert row.n_queries == direct.n_queries
+        for name in ("mean_p_at_10", "mean_ndcg_at_10", "map"):
+            a, b = getattr(row, name), getattr(direct, name)
+            assert (a is None and b is None) or a == pytest.approx(b)
 
 
 def test_query_profiles(spark, odd):
