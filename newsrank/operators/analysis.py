@@ -136,39 +136,3 @@ def vocabulary(articles: DataFrame, analyzer: Analyzer, n: int | None = DEFAULT_
     )
     tokens = titled.select(F.explode("tokens").alias("token")).distinct()
     return tokens.select("token", stem_token("token").alias("stem"))
-
-
-def analyze_paragraphs(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """doc_id, title, stems, para_sizes: every paragraph analyzed once, for any paragraph limit.
-
-    ``stems`` holds the terms of all paragraph blocks, then those of the title;
-    ``para_sizes`` counts each paragraph's terms.  No token crosses a paragraph boundary
-    (the document text joins blocks with spaces), so a document limited to its first
-    ``n`` paragraphs has exactly the first ``sum(para_sizes[:n])`` stems followed by the
-    title's; see :func:`limited_terms`.  The row kept per id is the one kept for any
-    limit: among rows tied on date and title, the greatest paragraph list also has the
-    greatest first ``n`` paragraphs.
-    """
-    corpus = corpus_articles(articles, None)
-    tokens = corpus.select(
-        F.col("id").alias("doc_id"),
-        "title",
-        F.transform("paragraphs", lambda p: analyzer.unstemmed(p)).alias("_para"),
-        analyzer.unstemmed(F.col("title")).alias("_title"),
-    )
-    return tokens.select(
-        "doc_id",
-        "title",
-        stem_list(F.concat(F.flatten("_para"), "_title")).alias("stems"),
-        F.transform("_para", F.size).alias("para_sizes"),
-    )
-
-
-def limited_terms(n: int | None, stems: str = "stems", sizes: str = "para_sizes") -> Column:
-    """The analyzed terms of a document cut to its first ``n`` paragraphs (all for ``None``)."""
-    if n is None:
-        return F.col(stems)
-    total = F.aggregate(F.col(sizes), F.lit(0), lambda acc, x: acc + x)
-    kept = F.aggregate(F.slice(sizes, 1, int(n)), F.lit(0), lambda acc, x: acc + x)
-    title_terms = F.slice(F.col(stems), total + 1, F.size(stems) - total)
-    return F.concat(F.slice(F.col(stems), F.lit(1), kept), title_terms)
