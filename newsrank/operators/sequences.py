@@ -3,10 +3,12 @@
 A plain ``Window.partitionBy(group).orderBy(...)`` sends a whole group to one task.
 When one key may hold a third of all rows (a live blog in the feed, or a single global
 order), that task does all the work.  These helpers instead range-partition on the
-group *and* the order columns, so a hot group is split into contiguous chunks across
-tasks; each task works on its chunks locally, and a small table with one row per
-(partition, group) chunk carries what crosses chunk boundaries (counts, last values,
-running maxima).  The chunk table has at most one row per group plus one per
+group *and* the order columns, so a hot group is split into contiguous chunks, and write
+the rows with their chunk number as a table.  The rows are then worked on chunk by chunk
+(a second shuffle, on chunk and group), and a small table with one row per (chunk, group)
+carries what crosses chunk boundaries (counts, last values, running maxima).  Both are
+read from the written table: range boundaries are sampled anew each time a plan runs, so
+chunk numbers only agree between two readers if they are stored once.  The chunk table has at most one row per group plus one per
 partition boundary, and a hot group contributes at most one row per partition.
 """
 
@@ -17,14 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsrank.session import materialize
+
 _PID = "_chunk"
 
 
 def _chunked(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(parts, *[F.col(g) for g in group], *order).withColumn(
-        _PID, F.spark_partition_id()
-    )
+    ranged = df.repartitionByRange(parts, *[F.col(g) for g in group], *order)
+    return materialize(ranged.withColumn(_PID, F.spark_partition_id()), "chunks")
 
 
 def running_within(
@@ -102,7 +105,7 @@ def counted_with_next(
     group (null for the last row).  With ``previous=(column, name)`` also add ``name``,
     ``column`` of the previous row of the same group (null for the first row).
 
-    All come from one range shuffle: each chunk reports its row count, its sum of
+    All come from one range-partitioned table: each chunk reports its row count, its sum of
     ``counts``, its first ``value`` and its last ``column``; a chunk's rows then add the
     sums of earlier chunks, its last row takes the first ``value`` of the next chunk and
     its first row the last ``column`` of the chunk before.

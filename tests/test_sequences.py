@@ -65,3 +65,28 @@ def test_counted_with_next_equals_windows(spark):
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
     plain = counted_with_next(df, ["key"], [F.col("t").asc()], F.col("c"), "n", "v", "nv")
     assert "pv" not in plain.columns and plain.count() == df.count()
+
+
+def test_chunks_agree_when_boundaries_are_sampled_from_few_rows(spark):
+    """Every row keeps its place although each run of a range shuffle samples its own boundaries."""
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        rows = spark.range(0, 40_000, 1, 16).select(
+            F.when(F.xxhash64("id") % 3 == 0, F.lit(0)).otherwise(F.pmod(F.xxhash64("id"), F.lit(500))).alias("g"),
+            F.xxhash64(F.col("id"), F.lit("order")).alias("t"),
+            F.col("id").alias("v"),
+        )
+        got = counted_with_next(rows, ["g"], [F.col("t")], F.lit(1), "n", "t", "nxt", ("v", "prev"))
+        w = Window.partitionBy("g").orderBy("t")
+        want = rows.select(
+            "g", "t", "v", F.row_number().over(w).cast("long").alias("n"),
+            F.lead("t").over(w).alias("nxt"), F.lag("v").over(w).alias("prev"),
+        )
+        columns = ["g", "t", "v", "n", "nxt", "prev"]
+        assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.collect()))
+        numbered = number_within(rows, ["g"], [F.col("t")]).select("v", "n")
+        assert {tuple(r) for r in numbered.collect()} == {(r.v, r.n) for r in want.collect()}
+    finally:
+        spark.conf.set(setting, before)
