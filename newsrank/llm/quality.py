@@ -96,30 +96,32 @@ def _bounds(measured: DataFrame, reach: float, least: int) -> DataFrame:
     """Lowest and highest accepted value of each measure for each (language, source)."""
     names = [name for name, _, _ in RULES]
 
-    def merged(sketches: DataFrame, *keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(
-            F.sum("n").alias("n"), *[F.kll_merge_agg_double(x).alias(x) for x in names]
-        )
-
     own = materialize(
         measured.groupBy("lang", "source").agg(
             F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(x, F.lit(1000)).alias(x) for x in names]
         ),
         "quality-sketches",
     )
-    by_lang = merged(own, "lang").select(F.col("lang").alias("l"), F.struct("n", *names).alias("by_lang"))
-    overall = merged(own.withColumn("all", F.lit(1)), "all").select(F.col("all"), F.struct("n", *names).alias("overall"))
-    levels = (
-        own.select("lang", "source", F.struct("n", *names).alias("own"), F.lit(1).alias("all"))
-        .join(by_lang, F.col("lang").eqNullSafe(F.col("l")))
-        .join(overall, "all")
+    # Each sketch also counts for its language and for the whole collection.
+    none = F.lit(None).cast("string")
+    levels = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(i).alias("level"), lang.alias("lang"), source.alias("source"))
+                for i, (lang, source) in enumerate([(F.col("lang"), F.col("source")), (F.col("lang"), none), (none, none)])
+            ]
+        )
+    )
+    merged = own.withColumn("key", levels).groupBy("key").agg(
+        F.sum("n").alias("n"), *[F.kll_merge_agg_double(x).alias(x) for x in names]
     )
-    sketch = (
-        F.when(F.col("own.n") >= least, F.col("own"))
-        .when(F.col("by_lang.n") >= least, F.col("by_lang"))
-        .otherwise(F.col("overall"))
+    large = merged.where((F.col("n") >= least) | (F.col("key.level") == 2))
+    bounds = (
+        own.select("lang", "source", levels.alias("key"))
+        .join(large, "key")
+        .groupBy("lang", "source")
+        .agg(F.min_by(F.struct(*names), F.col("key.level")).alias("s"))
     )
-    bounds = levels.select("lang", "source", sketch.alias("s"))
     accepted = []
     for name, both_ends, distance in RULES:
         low, high = (F.kll_sketch_get_quantile_double(F.col(f"s.{name}"), F.lit(q)) for q in (0.25, 0.75))
