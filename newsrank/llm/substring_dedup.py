@@ -41,6 +41,8 @@ WINDOW, GRAM = 50, 8
 SKETCH_ROWS, SKETCH_BITS = 3, 24
 #: Cells that are merged together, and sketches that one task merges at first.
 BLOCK, FAN_IN = 1 << 20, 1024
+#: Words whose windows a task looks at together.
+WORDS = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ROW_FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
@@ -92,6 +94,16 @@ def _runs(lists: pa.ListArray) -> dict[str, np.ndarray]:
     }
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``WORDS`` words, which bounds the memory for their hashes."""
+    for batch in batches:
+        ends = batch.column("hashes").offsets.to_numpy().astype(np.int64)
+        block = (ends[1:] - ends[0]) // WORDS
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            yield batch.slice(a, b - a)
+
+
 def _cells(anchors: np.ndarray) -> np.ndarray:
     rows = (anchors[:, None] * _ROW_FACTORS) >> np.uint64(64 - SKETCH_BITS)
     return rows.astype(np.int64) + (np.arange(SKETCH_ROWS) << SKETCH_BITS)
@@ -101,7 +113,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's sketch, as packed bits for "once or more" and "twice or more" in blocks."""
     once = np.zeros(SKETCH_ROWS << SKETCH_BITS, bool)
     twice = np.zeros(SKETCH_ROWS << SKETCH_BITS, bool)
-    for batch in batches:
+    for batch in _slices(batches):
         cells = np.sort(_cells(_runs(batch.column("hashes"))["anchor"]), axis=None)
         twice[cells[1:][cells[1:] == cells[:-1]]] = True
         twice[cells[once[cells]]] = True
@@ -139,7 +151,7 @@ def _candidates(sketch: Broadcast):
     """A function from word hashes to the runs whose anchor may occur more than once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             runs = _runs(batch.column("hashes"))
             cells = _cells(runs["anchor"])
             repeated = ((sketch.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1).all(1)
