@@ -198,7 +198,8 @@ def decoded(model: str) -> Callable[[Column], Column]:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         added = kept(("sentencepiece texts", model), lambda: Pieces(model).decoded).__getitem__
         for lists in batches:
-            texts = (b"".join(map(added, ids or [])) for ids in lists.to_pylist())
+            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+            texts = (b"".join(map(added, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:], strict=True))
             yield pa.array([x.removeprefix(b" ").decode(errors="replace") for x in texts], pa.string())
 
     return decode

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,10 @@ import pyarrow as pa
 from newsrank.llm.worker_state import kept
 
 WHITE = "\t-\r \x85\xa0  -     　"
-#: Words whose ids a worker remembers before it starts afresh.
-MOST_WORDS = 2_000_000
+#: Words whose ids a worker remembers before it starts afresh (about 200 MB).
+MOST_WORDS = 800_000
+#: Characters that are split at a time, and words given to the library at a time.
+CHARACTERS, WORDS = 1 << 21, 10_000
 
 
 class WordTokens:
@@ -35,7 +37,11 @@ class WordTokens:
         self._words: dict[str, object] = {}
 
     def _encode(self, texts: list[str]) -> list[object]:
-        return [self._keep(x.ids) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [
+            self._keep(x.ids)
+            for i in range(0, len(texts), WORDS)
+            for x in self._tokenizer.encode_batch_fast(texts[i : i + WORDS], add_special_tokens=False)
+        ]
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words, as they are after a space.  A full stop or comma after a letter is a
@@ -49,15 +55,28 @@ class WordTokens:
         ends = dict(zip(".,", self._encode([".", ","]), strict=True))
         known.update({w: known[w[:-1]] + ends[w[-1]] for w in ended})
 
-    def parts(self, texts: Iterable[str]) -> list[tuple[object, list[str]]]:
-        """For each text what its first word (or the whole text) gives, and its other words."""
+    def parts(self, texts: Iterable[str]) -> Iterator[tuple[object, list[str]]]:
+        """For each text what its first word (or the whole text) gives, and its other words.
+
+        ``known`` answers for these words until the next text is asked for.
+        """
+        block, characters = [], 0
+        for text in texts:
+            block.append(text)
+            characters += len(text)
+            if characters >= CHARACTERS:
+                yield from self._parts(block)
+                block, characters = [], 0
+        yield from self._parts(block)
+
+    def _parts(self, texts: list[str]) -> Iterator[tuple[object, list[str]]]:
         split = [[x] if self._whole.search(x) else x.split(" ") for x in texts]
         firsts = self._encode([words.pop(0) for words in split])
         needed = set().union(*split)
         new = needed - self._words.keys()
         if new:
             self._learn(needed if len(new) + len(self._words) > MOST_WORDS else new)
-        return list(zip(firsts, split, strict=True))
+        return zip(firsts, split, strict=True)
 
     def known(self, word: str) -> object:
         return self._words[word]
