@@ -9,7 +9,7 @@ first in the text) and removed if equal.
 Only one narrow row per chunk is grouped, with a partial count in each task; texts travel only
 for chunks that repeat.  Null texts have no lines; single lines and blank lines never count as
 a repeated passage; rows with a null id count as coming last and lose repeated passages as well.
-Rows that repeat another row with its id are treated as copies of it: the first keeps its text.
+Rows that repeat another row's id and text share its place, and so what is removed from it.
 """
 
 from __future__ import annotations
@@ -62,14 +62,10 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
 
     ``row`` (all columns of ``docs``), ``kept_text``, ``n_lines`` and ``n_removed`` (lines).
     """
-    # The file a row is in and its place there tell rows apart even where ids are null or repeat.
-    rows = materialize(
-        docs.select(
-            F.struct("*").alias("row"),
-            F.struct(F.col(doc_id).isNull().alias("late"), F.col(doc_id).alias("id"), F.monotonically_increasing_id().alias("n")).alias("at"),
-        ),
-        "line-rows",
+    at = F.struct(
+        F.col(doc_id).isNull().alias("late"), F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("n")
     )
+    rows = docs.select(F.struct("*").alias("row"), at.alias("at"))
     chunks = rows.select("at", F.posexplode(_chunks(F.col(f"row.{text}"))).alias("i", "lines")).where(
         _is_passage(F.col("lines"))
     )
@@ -82,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
         "line-repeats",
     )
     found = materialize(
-        hashed.join(repeated, F.col("h") == F.col("rh")).select(
+        hashed.join(repeated.hint("merge"), F.col("h") == F.col("rh")).select(
             "h", "place", (F.col("place") == F.col("first")).alias("is_first"), F.array_join("lines", "\n").alias("t")
         ),
         "line-passages",
@@ -91,11 +87,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     removed = (
         found.where("not is_first")
         .join(first, (F.col("h") == F.col("fh")) & (F.col("t") == F.col("first_text")))
-        .groupBy(F.col("place.at.n").alias("row_n"))
+        .groupBy(F.col("place.at").alias("removed_at"))
         .agg(F.collect_set("place.i").alias("removed"))
     )
     removed = materialize(removed, "line-removals")
-    joined = rows.join(removed, F.col("at.n") == F.col("row_n"), "left").select("row", "removed")
+    joined = rows.join(removed.hint("merge"), F.col("at") == F.col("removed_at"), "left").select("row", "removed")
     pieces = F.transform(_chunks(F.col(f"row.{text}")), lambda c, i: F.struct(i.alias("i"), c.alias("lines")))
     left = F.flatten(F.transform(F.filter(pieces, lambda c: ~F.array_contains("removed", c["i"])), lambda c: c["lines"]))
     n_lines = F.size(F.split(F.coalesce(F.col(f"row.{text}"), F.lit("")), "\n", -1)).cast("long")
