@@ -26,10 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from newsrank.llm.tokens import MOST_WORDS, token_lists
+from newsrank.llm.tokens import token_lists
 from newsrank.llm.worker_state import kept
 
 SPACE = "▁"
+#: Words, and pairs of pieces, that a worker remembers before it starts afresh.
+MOST_WORDS, MOST_PAIRS = 400_000, 200_000
 
 
 class Pieces:
@@ -97,7 +99,7 @@ class Pieces:
         """True if merging both texts together leaves the border between them."""
         fits = self._compatible.get((left, right))
         if fits is None:
-            if len(self._compatible) > MOST_WORDS:
+            if len(self._compatible) > MOST_PAIRS:
                 self._compatible.clear()
             fits = self._compatible[left, right] = self._merge_again(self._grown[left][0], self._grown[right][1])
         return fits
