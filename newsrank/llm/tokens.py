@@ -35,6 +35,8 @@ class WordTokens:
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._whole = re.compile("|".join([f" [{WHITE}]", *special]))
         self._words: dict[str, object] = {}
+        # Words that differ in case alone are one word to a tokenizer that lower-cases.
+        self._lowers = self._encode(["A Z"]) == self._encode(["a z"]) and keep is not len
 
     def _encode(self, texts: list[str]) -> list[object]:
         return [
@@ -70,7 +72,8 @@ class WordTokens:
         yield from self._parts(block)
 
     def _parts(self, texts: list[str]) -> Iterator[tuple[object, list[str]]]:
-        split = [[x] if self._whole.search(x) else x.split(" ") for x in texts]
+        alike = [x.encode().lower().decode() for x in texts] if self._lowers else texts
+        split = [[x] if self._whole.search(y) else y.split(" ") for x, y in zip(texts, alike, strict=True)]
         firsts = self._encode([words.pop(0) for words in split])
         needed = set().union(*split)
         new = needed - self._words.keys()
