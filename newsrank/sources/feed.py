@@ -24,12 +24,15 @@ _DECODE_SCHEMA = StructType(ARTICLE.fields + [StructField(_CORRUPT, StringType()
 def decode_payload(payload: Column | str) -> Column:
     """The payload decoded into the article schema, with a corrupt-record field."""
     payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(payload, _DECODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+    return F.from_json(payload, _DECODE_SCHEMA, options)
 
 
 def payload_is_valid(payload: Column, decoded: Column) -> Column:
     """A non-null payload that is one JSON object fitting the article schema."""
     shaped = payload.rlike(r"^\s*\{") & payload.rlike(r"\}\s*$")
+    # The reader stops after the first object; as a list, whatever follows it shows.
+    shaped &= F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
     return payload.isNotNull() & decoded.isNotNull() & decoded[_CORRUPT].isNull() & shaped
 
 

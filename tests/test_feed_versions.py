@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from newsrank import jobs
+from newsrank.sources.feed import classify_feed
 
 
 def payload_ok(payload):
@@ -150,3 +151,17 @@ def test_revision_changes(spark, folder):
             want.append((i, cur[0], cur[4] != prev[4], cur[5] != prev[5], sum((new - old).values()), sum((old - new).values())))
     got = [tuple(r) for r in jobs.revision_changes(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_only_a_single_well_formed_object_is_valid(spark):
+    # Deliberately malformed payloads, made up for this test.
+    payloads = {
+        '{"id": "a", "title": "t"}': "upsert",
+        ' {"id": "a"} ': "upsert",
+        '{"id": "a"}{"id": "b"}': "invalid",
+        '{"id": "a"}, {"id": "b"}': "invalid",
+        '{"id": "a"} text }': "invalid",
+        "{'id': 'a'}": "invalid",
+    }
+    rows = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    assert {r.payload: r.kind for r in classify_feed(rows).collect()} == payloads
