@@ -15,10 +15,11 @@ from newsrank.functions.dph import dph_term_score, mean_length
 from newsrank.operators import analysis, duplicates, evaluation, learning, profiles, ranking, scoring, sketches, versions
 from newsrank.operators.analysis import Analyzer
 from newsrank.operators.sequences import max_before
+from newsrank.plans import background, maintenance, tuning
 from newsrank.plans import search as plan
-from newsrank.plans import maintenance, tuning
 from newsrank.plans.maintenance import load_index
 from newsrank.plans.reports import read_reports, render_reports, write_reports
+from newsrank.schemas import ARTICLE_COLUMNS, with_block_values
 from newsrank.session import materialize, scratch_path
 from newsrank.sources import feed as feedsrc
 from newsrank.streaming import feed as streams
@@ -191,6 +192,19 @@ def collect_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.collect_rankings(search(spark, folder))
 
 
+def attach_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every final hit with the whole article that was ranked.
+
+    Only the articles among the hits are de-duplicated, so the bodies of all others are
+    read past but never shuffled.
+    """
+    hits = materialize(search(spark, folder).select("query_id", "rank", "doc_id", "score"), "hits")
+    wanted = hits.select(F.col("doc_id").alias("id")).distinct()
+    found = analysis.filter_titled(Tables(spark, folder).articles).join(wanted, "id", "left_semi")
+    ranked = with_block_values(analysis.latest_per_id(found)).withColumnRenamed("id", "doc_id")
+    return hits.join(ranked, "doc_id").select("query_id", "rank", "doc_id", "score", *ARTICLE_COLUMNS[1:])
+
+
 def search_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write one text report per distinct query text and return the reports as stored."""
     path = scratch_path(spark, "reports")
@@ -221,8 +235,11 @@ def score_explanations(spark: SparkSession, folder: str) -> DataFrame:
     terms = aq.select(
         "query_id", F.size("terms").alias("query_length"), F.posexplode("terms").alias("pos", "term")
     )
-    rows = hits.select("query_id", "rank", "doc_id").join(terms, "query_id")
-    rows = rows.join(idx.postings.select("doc_id", "term", "tf", "doc_length"), ["doc_id", "term"], "left")
+    rows = materialize(hits.select("query_id", "rank", "doc_id").join(terms, "query_id"), "hit-terms")
+    # The few wanted postings are looked up first, so the postings are never the kept side of an outer join.
+    wanted = rows.select("doc_id", "term").distinct()
+    found = idx.postings.select("doc_id", "term", "tf", "doc_length").join(wanted, ["doc_id", "term"])
+    rows = rows.join(found, ["doc_id", "term"], "left")
     rows = rows.join(idx.lexicon.select("term", "cf"), "term", "left")
     tf = F.coalesce(F.col("tf"), F.lit(0)).cast("long")
     cf = F.coalesce(F.col("cf"), F.lit(0)).cast("long")
@@ -289,6 +306,11 @@ def query_log_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- corpus profiles --------------------------------------------------------------------
 
 
+def dedupe_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per article id: its latest version."""
+    return with_block_values(analysis.dedupe_articles(Tables(spark, folder).articles).select(*ARTICLE_COLUMNS))
+
+
 def validate_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Every broken rule of every article row, stored as a validation table."""
     findings = profiles.validate_articles(Tables(spark, folder).articles)
@@ -309,16 +331,19 @@ def articles_per_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def articles_per_author(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated articles per individual author."""
-    return profiles.articles_per_author(analysis.dedupe_articles(Tables(spark, folder).articles))
+    # These columns decide which row of an id is its latest before any other column does.
+    credited = Tables(spark, folder).articles.select("id", "article_url", "title", "author", "published_date")
+    return profiles.articles_per_author(analysis.dedupe_articles(credited))
+
 
+def partition_corpus_by_month(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Store the deduplicated corpus partitioned by month and report each partition.
 
-def partition_corpus_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the deduplicated corpus partitioned by month and report each partition."""
-    corpus = analysis.dedupe_articles(Tables(spark, folder).articles)
-    path = scratch_path(spark, "corpus_by_month")
-    corpus.withColumn("month", profiles.publication_month()).write.partitionBy("month").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.groupBy(F.col("month").cast("date").alias("month")).agg(
+    ``table`` is the folder of a table to replace; without it the run stores a new one.
+    """
+    table = table or scratch_path(spark, "corpus_by_month")
+    stored = maintenance.store_corpus_by_month(Tables(spark, folder).articles, table)
+    return stored.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_articles"),
         F.count("title").alias("n_titled"),
         F.sum(F.when(F.col("contents").isNull(), 1).otherwise(0)).cast("long").alias("n_null_contents"),
@@ -367,6 +392,18 @@ def quarantine_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's valid article messages in typed columns, stored as a table."""
+    return with_block_values(materialize(feedsrc.ingest_feed(Tables(spark, folder).article_feed), "feed_articles"))
+
+
+def upsert_feed_into_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus after the feed is merged, stored as a table."""
+    t = Tables(spark, folder)
+    merged = versions.upsert_feed_into_articles(t.articles, t.article_feed)
+    return with_block_values(materialize(merged, "merged_corpus"))
+
+
 def feed_key_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Decodable messages whose key is missing or differs from the payload id."""
     return profiles.feed_key_mismatches(Tables(spark, folder).article_feed)
@@ -492,14 +529,24 @@ def refresh_index(spark: SparkSession, folder: str) -> DataFrame:
     return refreshed.postings
 
 
-def nightly_refresh_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed, refresh the index, answer every query and write the reports."""
+def nightly_refresh_search(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Merge the feed, refresh the index, answer every query and write the reports.
+
+    Give each night its own ``work`` folder, and the same one again after a stop: the run
+    then resumes behind its last finished step.  Without it, the run starts afresh.
+    """
     t = Tables(spark, folder)
     return maintenance.nightly_refresh(
-        t.articles, t.article_feed, t.queries, t.stopwords, scratch_path(spark, "nightly")
+        t.articles, t.article_feed, t.queries, t.stopwords, work or scratch_path(spark, "nightly")
     )
 
 
+def link_background_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten stored articles as background for every new article of the feed."""
+    t, analyzer, idx = _index(spark, folder)
+    return background.link_background(idx, t.articles, t.article_feed, analyzer)
+
+
 def search_new_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Store rankings of even query ids, then answer only the new texts among all queries."""
     t, analyzer, idx = _index(spark, folder)
@@ -538,6 +585,19 @@ def syndicated_copies(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.syndicated_copies(analysis.analyze_documents(t.articles, analyzer))
 
 
+def remove_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the corpus with one article per near-duplicate cluster; return every document's representative."""
+    t, analyzer = _setup(spark, folder)
+    docs = materialize(analysis.analyze_corpus(t.articles, analyzer, extra=("published_date",)), "analyzed")
+    clusters = materialize(
+        duplicates.near_duplicate_clusters(docs, docs.select("doc_id", "published_date")), "near_duplicate_clusters"
+    )
+    kept = clusters.where("doc_id = representative_id").select(F.col("doc_id").alias("id"))
+    corpus = analysis.filter_titled(t.articles).join(kept, "id", "left_semi")
+    analysis.latest_per_id(corpus).write.parquet(scratch_path(spark, "cleaned_corpus"))
+    return clusters.join(docs.select("doc_id", "title"), "doc_id").select("representative_id", "doc_id", "title")
+
+
 # --- streams ---------------------------------------------------------------------------------
 
 
@@ -572,6 +632,14 @@ def stream_corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_upsert_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus kept current while the feed is read as a stream."""
+    stream = streams.feed_stream(spark, _feed_path(folder))
+    return with_block_values(
+        streams.merged_corpus(stream, Tables(spark, folder).articles, scratch_path(spark, "stream_corpus"))
+    )
+
+
 def tune_search_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Judged quality of the final ranking over a grid of thresholds and paragraph limits."""
     t = Tables(spark, folder)

@@ -17,6 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsrank.operators.components import components
+from newsrank.session import materialize
+
 SHINGLE = 5
 BANDS = 10
 ROWS = 4
@@ -55,18 +58,18 @@ def shared_sets(sets: DataFrame) -> DataFrame:
     return keyed.join(reps, ["_h", "shingles"]).select("doc_id", "rep", "shingles")
 
 
-def _verified_pairs(sets: DataFrame, bands: int, rows: int, min_similarity: float) -> DataFrame:
-    """doc_a, doc_b, similarity for LSH candidates among ``sets`` with verified Jaccard."""
-    sigs = minhash_signatures(sets, bands * rows)
-    banded = sigs.select(
+def _buckets(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """doc_id, band, bucket: the hash bucket of each set in every band."""
+    return minhash_signatures(sets, bands * rows).select(
         "doc_id",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
         ).alias("band", "bucket"),
     )
-    a = banded.select("band", "bucket", F.col("doc_id").alias("doc_a"))
-    b = banded.select("band", "bucket", F.col("doc_id").alias("doc_b"))
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """doc_a, doc_b, similarity for the candidates whose Jaccard similarity is high enough."""
     sa = sets.select(F.col("doc_id").alias("doc_a"), F.col("shingles").alias("sa"))
     sb = sets.select(F.col("doc_id").alias("doc_b"), F.col("shingles").alias("sb"))
     both = candidates.join(sa, "doc_a").join(sb, "doc_b")
@@ -74,6 +77,15 @@ def _verified_pairs(sets: DataFrame, bands: int, rows: int, min_similarity: floa
     return both.select("doc_a", "doc_b", sim.alias("similarity")).where(F.col("similarity") >= min_similarity)
 
 
+def _verified_pairs(sets: DataFrame, bands: int, rows: int, min_similarity: float) -> DataFrame:
+    """doc_a, doc_b, similarity for LSH candidates among ``sets`` with verified Jaccard."""
+    banded = _buckets(sets, bands, rows)
+    a = banded.select("band", "bucket", F.col("doc_id").alias("doc_a"))
+    b = banded.select("band", "bucket", F.col("doc_id").alias("doc_b"))
+    candidates = a.join(b, ["band", "bucket"]).where(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
+    return _verified(candidates, sets, min_similarity)
+
+
 def near_duplicate_pairs(
     docs: DataFrame,
     shingle: int = SHINGLE,
@@ -101,3 +113,33 @@ def near_duplicate_pairs(
         F.col("p.doc_id").alias("doc_a"), F.col("q.doc_id").alias("doc_b"), F.lit(1.0).alias("similarity")
     )
     return spread.unionByName(same)
+
+
+def near_duplicate_clusters(docs: DataFrame, published: DataFrame) -> DataFrame:
+    """representative_id, doc_id for every document: the earliest published one of its cluster.
+
+    ``published`` holds doc_id and published_date; null and 0 count as latest, and ties go to
+    the smallest doc_id.  Every set is compared only with the smallest doc_id of each of its
+    buckets, so the work stays linear however many near copies a text has.  Near duplicates
+    that share a bucket meet through that document.
+    """
+    members = materialize(shared_sets(shingle_sets(docs)), "shingle-sets")
+    sets = members.where(F.col("doc_id") == F.col("rep")).select("doc_id", "shingles")
+    banded = materialize(_buckets(sets, BANDS, ROWS), "buckets")
+    first = banded.groupBy("band", "bucket").agg(F.min("doc_id").alias("doc_a"))
+    candidates = banded.join(first, ["band", "bucket"]).select("doc_a", F.col("doc_id").alias("doc_b"))
+    links = _verified(candidates.where("doc_a < doc_b").distinct(), sets, MIN_SIMILARITY)
+    linked = components(links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
+
+    of_set = members.select("doc_id", "rep").join(linked.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "doc_id", F.coalesce("component", "rep").alias("cluster")
+    )
+    # Documents too short for a shingle are clusters of their own.
+    date = F.when(F.col("published_date") != 0, F.col("published_date"))
+    clustered = published.join(of_set, "doc_id", "left").select(
+        "doc_id", F.coalesce("cluster", "doc_id").alias("cluster"), date.alias("date")
+    )
+    earliest = clustered.groupBy("cluster").agg(
+        F.min(F.struct(F.col("date").isNull().alias("undated"), "date", "doc_id"))["doc_id"].alias("representative_id")
+    )
+    return clustered.join(earliest, "cluster").select("representative_id", "doc_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsrank.sources.feed import classify_feed, dedupe_feed
+from newsrank.sources.feed import feed_kinds
 
 VALIDATION_RULES = ("null_title", "empty_title", "null_contents", "no_paragraphs", "null_block", "missing_date", "duplicate_id")
 
@@ -20,9 +20,6 @@ def publication_month(published_date: Column | str = "published_date") -> Column
 
 def validate_articles(articles: DataFrame) -> DataFrame:
     """id, rule for every rule an article row breaks (repeated rows give repeated findings)."""
-    id_counts = articles.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
-    rows = articles.join(id_counts, "id")
-
     def is_para(b: Column) -> Column:
         return F.lower(b["subtype"]) == F.lit("paragraph")
 
@@ -33,12 +30,15 @@ def validate_articles(articles: DataFrame) -> DataFrame:
         "no_paragraphs": F.col("contents").isNotNull() & ~F.exists("contents", lambda b: F.coalesce(is_para(b), F.lit(False))),
         "null_block": F.coalesce(F.exists("contents", lambda b: b.isNull()), F.lit(False)),
         "missing_date": F.col("published_date").isNull() | (F.col("published_date") == 0),
-        "duplicate_id": F.col("_rows") > 1,
     }
     found = F.filter(
         F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks.items()]), lambda r: r.isNotNull()
     )
-    return rows.select("id", F.explode(found).alias("rule"))
+    own = articles.select("id", F.explode(found).alias("rule"))
+    # Each row of a repeated id gets the finding; only ids are shuffled for it.
+    repeated = articles.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    again = articles.select("id").join(repeated, "id", "left_semi").withColumn("rule", F.lit("duplicate_id"))
+    return own.unionByName(again)
 
 
 def content_block_profile(articles: DataFrame) -> DataFrame:
@@ -76,11 +76,11 @@ def articles_per_author(corpus: DataFrame) -> DataFrame:
     )
     credited = corpus.where(F.col("author").isNotNull()).select(
         "id", "published_date", names.alias("names")
-    ).select("id", "published_date", F.size("names").alias("n_names"), F.explode(F.array_distinct("names")).alias("author"))
+    ).select("id", "published_date", F.size(F.array_distinct("names")).alias("n_names"), F.explode(F.array_distinct("names")).alias("author"))
     dated = F.when(F.col("published_date") != 0, F.col("published_date"))
     return credited.groupBy("author").agg(
-        F.countDistinct("id").alias("n_articles"),
-        F.countDistinct(F.when(F.col("n_names") == 1, F.col("id"))).alias("n_solo"),
+        F.count(F.lit(1)).alias("n_articles"),
+        F.count(F.when(F.col("n_names") == 1, 1)).alias("n_solo"),
         F.min(dated).alias("first_published"),
         F.max(dated).alias("last_published"),
     )
@@ -100,16 +100,9 @@ def doc_length_histogram(docs: DataFrame, width: int = 50) -> DataFrame:
     )
 
 
-def feed_kinds(feed: DataFrame) -> DataFrame:
-    """Deduplicated messages with their ``kind`` and the decoded article."""
-    return classify_feed(dedupe_feed(feed))
-
-
 def feed_key_mismatches(feed: DataFrame) -> DataFrame:
     """feed_offset, article_key, payload_id, problem for upserts whose key is missing or differs."""
-    upserts = feed_kinds(feed).where(F.col("kind") == "upsert").select(
-        "feed_offset", "article_key", F.col("article.id").alias("payload_id")
-    )
+    upserts = feed_kinds(feed).where(F.col("kind") == "upsert")
     differs = F.col("article_key").isNull() | ~F.col("article_key").eqNullSafe(F.col("payload_id"))
     problem = (
         F.when(F.col("article_key").isNull(), F.lit("null_key"))
@@ -121,8 +114,8 @@ def feed_key_mismatches(feed: DataFrame) -> DataFrame:
 
 def feed_hot_keys(feed: DataFrame, k: int = 20) -> DataFrame:
     """rank, article_key, n_messages, share, n_upserts, n_takedowns, n_invalid for the top ``k`` keys."""
-    kinds = feed_kinds(feed).select("article_key", "kind")
-    total = kinds.count()
+    kinds = feed_kinds(feed)
+    total = feed.select("feed_offset").distinct().count()
     per_key = kinds.where(F.col("article_key").isNotNull()).groupBy("article_key").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.sum(F.when(F.col("kind") == "upsert", 1).otherwise(0)).cast("long").alias("n_upserts"),

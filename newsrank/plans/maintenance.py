@@ -8,23 +8,24 @@ result equals a rebuild on the merged corpus.
 ``nightly_refresh`` runs the daily cycle as resumable steps, each of which writes its
 table to a new attempt folder and is skipped when a later run finds a committed one.
 
-``answer_new_queries`` appends rankings for queries whose text has no stored answer
+``answer_new_queries`` adds rankings for queries whose text has no stored answer
 and copies stored hits to new ids of known texts.
+
+``store_corpus_by_month`` keeps the corpus as a table partitioned by publication month.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrank.operators.analysis import DEFAULT_PARAGRAPHS, Analyzer, analyze_corpus
+from newsrank.operators.analysis import DEFAULT_PARAGRAPHS, Analyzer, analyze_corpus, dedupe_articles
 from newsrank.operators.index import corpus_stats, term_frequencies
+from newsrank.operators.profiles import publication_month
 from newsrank.operators.versions import feed_changes, upsert_feed_into_articles
 from newsrank.plans.reports import render_reports, write_reports
 from newsrank.plans.search import SearchIndex, build_index, search
-from newsrank.session import first_complete_attempt, is_complete, new_attempt
+from newsrank.session import complete_attempts, first_complete_attempt, new_attempt
 from newsrank.sources.feed import dedupe_feed, quarantine_feed
 
 
@@ -122,34 +123,59 @@ def nightly_refresh(
     return results
 
 
+def stored_results(spark: SparkSession, store: str) -> DataFrame | None:
+    """Every ranking stored by finished runs of :func:`answer_new_queries`; ``None`` before the first."""
+    return _finished_runs(spark, store, "results")
+
+
+def _finished_runs(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+    # A run's list of answered queries is written last and so marks the run as finished.
+    runs = [path.rsplit("/", 1)[0] for path in complete_attempts(spark, f"{store.rstrip('/')}/attempt=*/answered")]
+    return spark.read.parquet(*[f"{run}/{table}" for run in runs]) if runs else None
+
+
 def answer_new_queries(
     index: SearchIndex, queries: DataFrame, analyzer: Analyzer, store: str
 ) -> DataFrame:
-    """Append rankings for unanswered query ids to the results stored under ``store``.
+    """Add rankings for unanswered query ids to the results stored under ``store``.
 
     Returns the rows searched in this run: ids whose text no stored id has.  Ids with a
     known text get a copy of the stored hits; ids already stored are left alone, so a
-    rerun adds nothing.
+    rerun adds nothing.  Each run writes its own folder, which counts only once all of it is
+    written, so a run that was stopped leaves nothing behind that a reader would see.
     """
     spark = queries.sparkSession
-    answered_path, results_path = f"{store}/answered", f"{store}/results"
-    have = is_complete(spark, answered_path)
-    answered = spark.read.parquet(answered_path) if have else spark.createDataFrame([], "query_id bigint, query string")
-    pending = queries.select("query_id", "query").join(answered.select("query_id"), "query_id", "left_anti")
-    known_text = pending.join(answered.select("query").distinct(), "query", "left_semi")
-    new_text = pending.join(answered.select("query").distinct(), "query", "left_anti")
-
-    fresh = search(index, new_text, analyzer)
-    fresh_path = f"{store}/runs/{uuid.uuid4().hex}"
-    fresh.write.parquet(f"{fresh_path}/new")
-    fresh = spark.read.parquet(f"{fresh_path}/new")
-    if have:
-        stored = spark.read.parquet(results_path)
-        copied = known_text.join(
-            stored.select("query", "rank", "doc_id", "score", "title").dropDuplicates(["query", "rank"]), "query"
-        ).select("query_id", "query", "rank", "doc_id", "score", "title")
-        copied.write.parquet(f"{fresh_path}/copied")
-        spark.read.parquet(f"{fresh_path}/copied").write.mode("append").parquet(results_path)
-    fresh.write.mode("append").parquet(results_path)
-    pending.write.mode("append").parquet(answered_path)
+    stored, answered = stored_results(spark, store), _finished_runs(spark, store, "answered")
+    pending = fresh_queries = queries.select("query_id", "query")
+    if answered is not None:
+        pending = pending.join(answered.select("query_id"), "query_id", "left_anti")
+        fresh_queries = pending.join(answered.select("query").distinct(), "query", "left_anti")
+
+    run = new_attempt(store)
+    search(index, fresh_queries, analyzer).write.parquet(f"{run}/searched")
+    fresh = spark.read.parquet(f"{run}/searched")
+    results = fresh
+    if stored is not None:
+        known = stored.select("query", "rank", "doc_id", "score", "title").dropDuplicates(["query", "rank"])
+        results = fresh.unionByName(pending.join(known, "query").select(*fresh.columns))
+    results.write.parquet(f"{run}/results")
+    pending.write.parquet(f"{run}/answered")
     return fresh
+
+
+def store_corpus_by_month(articles: DataFrame, path: str) -> DataFrame:
+    """Store one row per article id, partitioned by publication month, and return the stored table.
+
+    Each run writes a whole new version under ``path``; :func:`corpus_by_month` reads the
+    latest finished one, so a rerun replaces the table and a stopped run leaves the old one.
+    """
+    by_month = dedupe_articles(articles).withColumn("month", publication_month())
+    # Rebalancing gathers each month in few files and still splits a month that is too large for one.
+    by_month.hint("rebalance", "month").write.partitionBy("month").parquet(new_attempt(path))
+    return corpus_by_month(articles.sparkSession, path)
+
+
+def corpus_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """The latest finished version of the table that :func:`store_corpus_by_month` keeps."""
+    stored = spark.read.parquet(complete_attempts(spark, f"{path.rstrip('/')}/attempt=*")[-1])
+    return stored.withColumn("month", F.col("month").cast("date"))

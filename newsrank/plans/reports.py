@@ -3,15 +3,15 @@
 A report is the query text, then one line per hit: two spaces and
 ``rank:doc_id score title``.  The score is printed as the shortest decimal that reads
 back as the same double, and a missing title prints as ``null``.  Reports are stored
-as text partitioned by ``report_key`` (the query with spaces turned into underscores);
-each report is its own file, so reports whose keys collide are all kept, and Spark's
-commit protocol marks the folder complete only after every report is written.
+as text, one file each, in folders named by the SHA-256 of the query text, so that a query
+of any length or spelling has its own folder.  Spark's commit protocol marks the whole
+table complete only after every report is written.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -46,26 +46,30 @@ def render_reports(results: DataFrame) -> DataFrame:
 
 
 def write_reports(reports: DataFrame, path: str) -> None:
-    """Store each report as its own text file under ``report_key=...`` folders."""
+    """Store each report as its own text file under ``query_hash=...`` folders."""
     (
-        reports.select("report_key", "report")
-        .repartition("report_key")
+        reports.select(F.sha2("query", 256).alias("query_hash"), "report")
+        .repartition("query_hash")
         .write.mode("errorifexists")
-        .option("maxRecordsPerFile", 1)
-        .partitionBy("report_key")
+        .partitionBy("query_hash")
         .text(path)
     )
 
 
-_READ_SCHEMA = StructType([StructField("value", StringType()), StructField("report_key", StringType())])
+_READ_SCHEMA = StructType([StructField("value", StringType()), StructField("query_hash", StringType())])
+_FIRST_HIT = "\n  1:"
+
+
+def _query_of(report: Column, query_hash: Column) -> Column:
+    """The query text that opens a report: what precedes a first hit and has the folder's hash."""
+    parts = F.split(report, _FIRST_HIT)
+    openings = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), _FIRST_HIT))
+    return F.filter(openings, lambda text: F.sha2(text, 256) == query_hash)[0]
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """report_key, query, report read back from a report folder."""
     raw = spark.read.schema(_READ_SCHEMA).text(path, wholetext=True)
-    report = F.regexp_replace(F.col("value"), r"\n$", "")
-    return raw.select(
-        "report_key",
-        F.substring_index(report, "\n", 1).alias("query"),
-        report.alias("report"),
-    )
+    reports = raw.select("query_hash", F.regexp_replace("value", r"\n\z", "").alias("report"))
+    found = reports.select(_query_of(F.col("report"), F.col("query_hash")).alias("query"), "report")
+    return found.select(report_key().alias("report_key"), "query", "report")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
@@ -34,6 +36,13 @@ ARTICLE = StructType(
 
 ARTICLE_COLUMNS = [f.name for f in ARTICLE.fields]
 
+
+def with_block_values(articles: DataFrame) -> DataFrame:
+    """Articles with each content block as the plain list of its values; a null block stays null."""
+    values = F.transform("contents", lambda b: F.when(b.isNotNull(), F.array(*[b[name] for name in BLOCK_FIELDS])))
+    return articles.withColumn("contents", values)
+
+
 RESULT = StructType(
     [
         StructField("query_id", LongType(), True),

@@ -54,6 +54,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file on whichever file system its address names."""
+    fs, p = _fs(spark, path)
+    found = fs.globStatus(p)
+    return bool(found) and len(found) == 1 and found[0].isFile()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")

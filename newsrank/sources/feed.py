@@ -4,17 +4,20 @@ A feed message carries an article as a JSON object (``payload``), or a null payl
 for a take-down.  A payload is valid when it is one JSON object whose values fit the
 article schema; Spark's JSON reader decodes it, and a corrupt-record column flags
 truncated text, HTML error pages, wrongly typed fields (a quoted ``published_date``,
-``contents`` that is not a list) and other non-objects.  Messages that share a
+``contents`` that is not a list, a number as ``title``) and other non-objects.  Messages that share a
 ``feed_offset`` are redelivered copies of one message.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
-from newsrank.schemas import ARTICLE, ARTICLE_COLUMNS
+from newsrank.schemas import ARTICLE, ARTICLE_COLUMNS, BLOCK_FIELDS
 
 FEED_COLUMNS = ("feed_offset", "article_key", "payload", "event_time", "received_at")
 _CORRUPT = "_corrupt_record"
@@ -28,12 +31,40 @@ def decode_payload(payload: Column | str) -> Column:
     return F.from_json(payload, _DECODE_SCHEMA, options)
 
 
+_TEXT_FIELDS = [f.name for f in ARTICLE.fields if isinstance(f.dataType, StringType)]
+_LOOSE_BLOCK = StructType([StructField(name, VariantType()) for name in BLOCK_FIELDS])
+_LOOSE = StructType([StructField(name, VariantType()) for name in _TEXT_FIELDS] + [StructField("contents", ArrayType(_LOOSE_BLOCK))])
+# A text field's key followed by something other than a string or null, or a key that may hide
+# behind escaped letters.  Quotes inside a JSON string are escaped, so only keys can match.
+_MAYBE_NOT_TEXT = (
+    r'"(?:' + "|".join(sorted({*_TEXT_FIELDS, *BLOCK_FIELDS})) + r')"\s*:\s*(?!["\sn])' + r"|\\u00[4-7][0-9a-fA-F]"
+)
+
+
+def text_fields_hold_text(payload: Column) -> Column:
+    """No text field of the article or its blocks holds a number, a boolean, a list or an object.
+
+    The reader turns such values into text, so payloads that may hold one are decoded once
+    more with their types kept.
+    """
+    loose = F.from_json(payload, _LOOSE)
+
+    def is_text(value: Column) -> Column:
+        return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+
+    own = [is_text(loose[name]) for name in _TEXT_FIELDS]
+    blocks = F.forall(loose["contents"], lambda b: reduce(and_, [is_text(b[name]) for name in BLOCK_FIELDS]))
+    checked = reduce(and_, own) & F.coalesce(blocks, F.lit(True))
+    return F.when(payload.rlike(_MAYBE_NOT_TEXT), checked).otherwise(F.lit(True))
+
+
 def payload_is_valid(payload: Column, decoded: Column) -> Column:
     """A non-null payload that is one JSON object fitting the article schema."""
     shaped = payload.rlike(r"^\s*\{") & payload.rlike(r"\}\s*$")
     # The reader stops after the first object; as a list, whatever follows it shows.
     shaped &= F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
-    return payload.isNotNull() & decoded.isNotNull() & decoded[_CORRUPT].isNull() & shaped
+    fits = payload.isNotNull() & decoded.isNotNull() & decoded[_CORRUPT].isNull() & shaped
+    return F.when(fits, text_fields_hold_text(payload)).otherwise(F.lit(False))
 
 
 def message_kind(payload: Column, valid: Column) -> Column:
@@ -75,8 +106,20 @@ def ingest_feed(feed: DataFrame) -> DataFrame:
 
 def quarantine_feed(feed: DataFrame) -> DataFrame:
     """feed_offset, article_key, payload, received_at of non-null payloads that do not decode."""
-    classified = classify_feed(dedupe_feed(feed)).where(F.col("kind") == "invalid")
-    return classified.select("feed_offset", "article_key", "payload", "received_at")
+    invalid = classify_feed(feed.select(*FEED_COLUMNS)).where(F.col("kind") == "invalid")
+    # Few messages are left here, so only their payloads cross the shuffle.
+    return invalid.select("feed_offset", "article_key", "payload", "received_at").dropDuplicates(["feed_offset"])
+
+
+def feed_kinds(feed: DataFrame) -> DataFrame:
+    """feed_offset, article_key, kind, payload_id: one narrow row per message.
+
+    Payloads are decoded where they are read; only the narrow rows are shuffled.
+    """
+    rows = classify_feed(feed.select(*FEED_COLUMNS)).select(
+        "feed_offset", "article_key", "kind", F.col("article.id").alias("payload_id")
+    )
+    return rows.groupBy("feed_offset").agg(*[F.any_value(c).alias(c) for c in ("article_key", "kind", "payload_id")])
 
 
 def takedowns(feed: DataFrame) -> DataFrame:

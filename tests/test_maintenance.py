@@ -44,7 +44,7 @@ def test_new_queries_append_exactly_search(spark, data_dir, tmp_folder):
     returned = maintenance.answer_new_queries(idx, queries, analyzer, store)
     cols = ["query_id", "rank", "doc_id", "score", "title"]
     full = search(idx, queries, analyzer)
-    stored = spark.read.parquet(os.path.join(store, "results"))
+    stored = maintenance.stored_results(spark, store)
     assert rows(stored, cols) == rows(full, cols)
     even_texts = {r.query for r in queries.where(F.col("query_id") % 2 == 0).collect()}
     expected_ids = {r.query_id for r in queries.collect() if r.query_id % 2 == 1 and r.query not in even_texts}
@@ -52,7 +52,31 @@ def test_new_queries_append_exactly_search(spark, data_dir, tmp_folder):
     assert rows(returned, cols) == rows(full.where(F.col("query_id").isin(list(expected_ids) or [-1])), cols)
     again = maintenance.answer_new_queries(idx, queries, analyzer, store)
     assert again.count() == 0
-    assert rows(spark.read.parquet(os.path.join(store, "results")), cols) == rows(full, cols)
+    assert rows(maintenance.stored_results(spark, store), cols) == rows(full, cols)
+
+
+def test_new_queries_ignore_a_run_that_was_stopped(spark, data_dir, tmp_folder):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    analyzer = Analyzer.from_table(t.stopwords)
+    idx = build_index(t.articles, analyzer)
+    store = os.path.join(tmp_folder, "store")
+    full = search(idx, t.queries, analyzer)
+    # A stopped run: its results are written, its list of answered queries is not.
+    full.write.parquet(os.path.join(store, "attempt=a0", "results"))
+    assert maintenance.stored_results(spark, store) is None
+    maintenance.answer_new_queries(idx, t.queries, analyzer, store)
+    cols = ["query_id", "rank", "doc_id", "score", "title"]
+    assert rows(maintenance.stored_results(spark, store), cols) == rows(full, cols)
+
+
+def test_month_partitions_are_replaced(spark, data_dir, tmp_folder):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    table = os.path.join(tmp_folder, "by_month")
+    maintenance.store_corpus_by_month(t.articles, table)
+    some = t.articles.where(F.col("published_date").isNotNull())
+    again = maintenance.store_corpus_by_month(some, table)
+    assert rows(again, ["id"]) == rows(some.select("id").distinct(), ["id"])
+    assert rows(maintenance.corpus_by_month(spark, table), ["id"]) == rows(again, ["id"])
 
 
 def test_nightly_resumes_and_reruns_identically(spark, data_dir, tmp_folder):
