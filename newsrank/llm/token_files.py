@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType
 
 from newsrank.llm.tokens import encode, token_lists
 from newsrank.operators.sequences import running_within
-from newsrank.session import scratch_path
+from newsrank.session import materialize, scratch_path
 
 SCHEMA = "doc_id long, n_tokens long, ids array<int>"
 
@@ -61,10 +61,8 @@ def read_tokens(spark: SparkSession, path: str, first: int | None = None, last:
 
 
 def with_starts(stored: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``start``, the number of ids before each document's."""
-    return running_within(
-        stored.select("doc_id", "n_tokens"), [], [F.col("doc_id")], F.col("n_tokens"), "start", inclusive=False
-    )
+    """``stored`` (without its ids) and ``start``, the number of ids before each document's."""
+    return running_within(stored, [], [F.col("doc_id")], F.col("n_tokens"), "start", inclusive=False)
 
 
 @F.arrow_udf(LongType())
@@ -81,5 +79,6 @@ def token_file_report(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataF
     path = scratch_path(spark, "token-files")
     write_tokens(docs, path, tokenizer, end_id)
     stored = read_tokens(spark, path)
-    sums = stored.select("doc_id", _crc32(F.col("ids")).alias("ids_crc32"))
-    return with_starts(stored).join(sums, "doc_id").select("doc_id", "start", "n_tokens", "ids_crc32")
+    # The ids are read once; what follows works on a few bytes a document.
+    sums = materialize(stored.select("doc_id", "n_tokens", _crc32(F.col("ids")).alias("ids_crc32")), "token-sums")
+    return with_starts(sums).select("doc_id", "start", "n_tokens", "ids_crc32")

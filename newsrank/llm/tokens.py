@@ -21,6 +21,8 @@ WHITE = "\t-\r \x85\xa0  -     　"
 MOST_WORDS = 800_000
 #: Characters that are split at a time, and words given to the library at a time.
 CHARACTERS, WORDS = 1 << 21, 10_000
+#: Words of letters that are encoded as one text.
+JOINED = 1_000
 
 
 class WordTokens:
@@ -35,6 +37,7 @@ class WordTokens:
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._whole = re.compile("|".join([f" [{WHITE}]", *special]))
         self._words: dict[str, object] = {}
+        self.known = self._words.__getitem__
         # Words that differ in case alone are one word to a tokenizer that lower-cases.
         self._lowers = self._encode(["A Z"]) == self._encode(["a z"]) and keep is not len
 
@@ -45,6 +48,25 @@ class WordTokens:
             for x in self._tokenizer.encode_batch_fast(texts[i : i + WORDS], add_special_tokens=False)
         ]
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, object]]:
+        """Each word with what it gives after a space.
+
+        Words of letters alone are one pre-token each, so many of them are encoded as one text
+        and told apart by pre-token; should their numbers differ, each is encoded by itself.
+        """
+        plain = [w for w in words if w.isalpha()]
+        rest = [w for w in words if not w.isalpha()]
+        for i in range(0, len(plain), JOINED):
+            some = plain[i : i + JOINED]
+            found = self._tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
+            ids, owners = found.ids, np.array(found.word_ids, dtype=float)
+            cuts = [0, *(np.flatnonzero(np.diff(owners)) + 1).tolist(), len(ids)]
+            if len(cuts) == len(some) + 1:
+                yield from zip(some, [self._keep(ids[a:b]) for a, b in zip(cuts, cuts[1:])], strict=True)
+            else:
+                rest += some
+        yield from zip(rest, self._encode([f" {w}" for w in rest]), strict=True)
+
     def _learn(self, words: set[str]) -> None:
         """Encode new words, as they are after a space.  A full stop or comma after a letter is a
         token of its own, so words that differ in it alone are encoded once."""
@@ -53,7 +75,7 @@ class WordTokens:
             known.clear()
         ended = {w for w in words if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()}
         new = [w for w in (words - ended) | {w[:-1] for w in ended} if w not in known]
-        known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
+        known.update(self._encode_words(new))
         ends = dict(zip(".,", self._encode([".", ","]), strict=True))
         known.update({w: known[w[:-1]] + ends[w[-1]] for w in ended})
 
@@ -81,9 +103,6 @@ class WordTokens:
             self._learn(needed if len(new) + len(self._words) > MOST_WORDS else new)
         return zip(firsts, split, strict=True)
 
-    def known(self, word: str) -> object:
-        return self._words[word]
-
 
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<i4").tobytes()
