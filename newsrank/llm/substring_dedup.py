@@ -76,7 +76,7 @@ def _runs(lists: pa.ListArray) -> dict[str, np.ndarray]:
     least, size, reach = np.arange(len(grams)), 1, WINDOW - GRAM + 1
     while size < reach:
         step = min(size, reach - size)
-        a, b = least[: len(least) - step], least[step:]
+        a, b = least[: max(len(least) - step, 0)], least[step:]
         least = np.where(grams[b] < grams[a], b, a)
         size += step
     rows = np.repeat(np.arange(len(lists)), np.diff(offsets))[: len(window)]

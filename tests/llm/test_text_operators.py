@@ -52,6 +52,12 @@ def test_repeated_windows_of_fifty_words_go(docs, texts):
         assert tuple(got[i])[1:] == (len(words), len(gone), hashlib.sha256(kept).hexdigest())
 
 
+def test_partitions_of_one_short_text_lose_nothing(spark):
+    rows = [(n, " ".join(f"w{n}x{k}" for k in range(n))) for n in range(61)]
+    short = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    assert {i: (r.n_words, r.n_removed) for i, r in by_id(substring_dedup_report(short)).items()} == {n: (n, 0) for n in range(61)}
+
+
 def test_repeated_lines_go_from_the_later_document(docs, texts):
     got = {r.row.doc_id: r for r in remove_repeated_passages(docs).collect()}
     assert got[2].n_removed == 0 and got[2].kept_text == texts[2]
