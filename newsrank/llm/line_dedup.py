@@ -1,14 +1,14 @@
 """Removes multi-line passages that an earlier document already has.
 
-Each text is cut into chunks of lines.  Whether a chunk ends after a line depends only on
-hashes of that line and the two before it, so the same run of lines is cut alike wherever it
-stands, whatever was inserted above it.  Chunks of two or more written lines whose hash occurs
-again are compared byte by byte with the first occurrence (the smallest ``doc_id``, then the
-first in the text) and removed if equal.
-
-Only one narrow row per chunk is grouped, with a partial count in each task; texts travel only
-for chunks that repeat.  Null texts have no lines; single lines and blank lines never count as
-a repeated passage; rows with a null id count as coming last and lose repeated passages as well.
+The shortest passage is a pair: a written line, the next written line, and any blank lines
+between them.  Every longer passage is a chain of pairs, so a line goes exactly if it lies in a
+pair that occurs before, whatever stands around it.  What counts as before is the smallest
+``doc_id``, then the place in the text; a pair that overlaps its own first occurrence stays.
+
+Only one narrow row per pair is grouped, with a partial count in each task; texts never travel.
+Pairs are compared by 128 bits of their SHA-256.  Null texts have no lines; single lines never
+count as a repeated passage, and blank lines go only from between removed lines; rows with a null
+id count as coming last and lose repeated passages as well.
 Rows that repeat another row's id and text share its place, and so what is removed from it.
 """
 
@@ -20,41 +20,44 @@ from pyspark.sql import functions as F
 from newsrank.llm.columns import WHITE_SPACE_PATTERN, let
 from newsrank.session import materialize
 
-#: A line ends a chunk with a chance of one in this number.
-SPARSITY = 4
 
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
-def _chunks(text: Column) -> Column:
-    """The chunks of a text in order: an array of arrays of lines."""
 
-    def cut(lines: Column) -> Column:
-        def marked(i: Column) -> Column:
-            pair = F.xxhash64(F.get(lines, i - 1), F.get(lines, i))
-            return (i >= 1) & (F.pmod(pair, F.lit(SPARSITY)) == 0)
+def _pairs(text: Column) -> Column:
+    """Each written line but the last with the next one: places ``i`` and ``j``, and ``digest``."""
 
-        # Two ends in a row would leave a chunk of one line, so only the first one counts.
-        last = F.size(lines) - 1
-        ends = F.filter(
-            F.sequence(F.lit(0), last), lambda i: (i == last) | (marked(i) & ~marked(i - 1))
+    def digest(lines: Column, i: Column, j: Column) -> Column:
+        return F.substring(F.unhex(F.sha2(F.array_join(F.slice(lines, i + 1, j - i + 1), "\n"), 256)), 1, 16)
+
+    def paired(lines: Column) -> Column:
+        places = F.filter(
+            F.sequence(F.lit(0), F.size(lines) - 1),
+            lambda i: F.get(lines, i).rlike(f"[^{WHITE_SPACE_PATTERN[1:]}"),
         )
         return let(
-            ends,
-            lambda e: F.transform(
-                e,
-                lambda end, k: F.slice(
-                    lines,
-                    F.coalesce(F.get(e, k - 1) + 2, F.lit(1)),
-                    end - F.coalesce(F.get(e, k - 1), F.lit(-1)),
+            places,
+            lambda p: F.transform(
+                F.slice(p, F.lit(1), F.greatest(F.size(p) - 1, F.lit(0))),
+                lambda i, k: let(
+                    F.get(p, k + 1), lambda j: F.struct(i.alias("i"), j.alias("j"), digest(lines, i, j).alias("digest"))
                 ),
             ),
         )
 
-    return let(F.split(F.coalesce(text, F.lit("")), "\n", -1), cut)
+    return let(_lines(text), paired)
 
 
-def _is_passage(chunk: Column) -> Column:
-    """True if at least two of a chunk's lines hold a word."""
-    return F.size(F.filter(chunk, lambda x: x.rlike(f"[^{WHITE_SPACE_PATTERN[1:]}"))) >= 2
+def _without(text: Column, removed: Column) -> Column:
+    """The lines of a text but those from ``i`` to ``j`` of each removed pair."""
+    gone = F.flatten(F.transform(removed, lambda r: F.sequence(r["i"], r["j"])))
+    return let(
+        _lines(text),
+        lambda lines: F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)
+        ),
+    )
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -66,37 +69,29 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
         F.col(doc_id).isNull().alias("late"), F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("n")
     )
     rows = docs.select(F.struct("*").alias("row"), at.alias("at"))
-    chunks = rows.select("at", F.posexplode(_chunks(F.col(f"row.{text}"))).alias("i", "lines")).where(
-        _is_passage(F.col("lines"))
+    pairs = rows.select("at", F.explode(_pairs(F.col(f"row.{text}"))).alias("pair")).select(
+        "pair.digest", F.struct("at", "pair.i", "pair.j").alias("place")
     )
-    hashed = chunks.select(F.xxhash64("lines").alias("h"), F.struct("at", "i").alias("place"), "lines")
     repeated = materialize(
-        hashed.groupBy("h")
+        pairs.groupBy("digest")
         .agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
         .where("n > 1")
-        .select(F.col("h").alias("rh"), "first"),
+        .select(F.col("digest").alias("repeated"), "first"),
         "line-repeats",
     )
-    found = materialize(
-        hashed.join(repeated.hint("merge"), F.col("h") == F.col("rh")).select(
-            "h", "place", (F.col("place") == F.col("first")).alias("is_first"), F.array_join("lines", "\n").alias("t")
-        ),
-        "line-passages",
-    )
-    first = found.where("is_first").select(F.col("h").alias("fh"), F.col("t").alias("first_text"))
-    removed = (
-        found.where("not is_first")
-        .join(first, (F.col("h") == F.col("fh")) & (F.col("t") == F.col("first_text")))
+    later = (F.col("place.at") != F.col("first.at")) | (F.col("place.i") > F.col("first.j"))
+    removed = materialize(
+        pairs.join(repeated.hint("merge"), F.col("digest") == F.col("repeated"))
+        .where(later)
         .groupBy(F.col("place.at").alias("removed_at"))
-        .agg(F.collect_set("place.i").alias("removed"))
+        .agg(F.collect_set(F.struct("place.i", "place.j")).alias("removed")),
+        "line-removals",
     )
-    removed = materialize(removed, "line-removals")
     joined = rows.join(removed.hint("merge"), F.col("at") == F.col("removed_at"), "left").select("row", "removed")
-    pieces = F.transform(_chunks(F.col(f"row.{text}")), lambda c, i: F.struct(i.alias("i"), c.alias("lines")))
-    left = F.flatten(F.transform(F.filter(pieces, lambda c: ~F.array_contains("removed", c["i"])), lambda c: c["lines"]))
-    n_lines = F.size(F.split(F.coalesce(F.col(f"row.{text}"), F.lit("")), "\n", -1)).cast("long")
     cut = joined.select(
-        "row", n_lines.alias("n_lines"), F.when(F.col("removed").isNotNull(), left).alias("left")
+        "row",
+        F.size(_lines(F.col(f"row.{text}"))).cast("long").alias("n_lines"),
+        F.when(F.col("removed").isNotNull(), _without(F.col(f"row.{text}"), F.col("removed"))).alias("left"),
     )
     return cut.select(
         "row",

@@ -65,6 +65,21 @@ def test_repeated_lines_go_from_the_later_document(docs, texts):
     assert all(r.n_removed == 0 for i, r in got.items() if i != 3 and "\n" not in texts[i])
 
 
+def test_short_passages_go_from_between_other_lines(spark):
+    rows, want = [], {}
+    for i in range(40):
+        shared = [f"line {k} of passage {i}" for k in range(2 + i % 4)]
+        if i % 3 == 0:
+            shared.insert(1, " ")
+        rows += [(i, "\n".join([f"above {i}", *shared, f"below {i}"])), (100 + i, "\n".join([f"over {i}", *shared, "", f"under {i}"]))]
+        want |= {i: rows[-2][1], 100 + i: f"over {i}\n\nunder {i}"}
+    rows += [(200, "above 1\nalone\nline 0 of passage 2"), (201, "again\nagain\nagain"), (None, "again\nagain\nnew")]
+    want |= {200: rows[-3][1], 201: rows[-2][1], None: "new"}
+    got = {r.row.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r.kept_text for i, r in got.items()} == want
+    assert all(r.n_lines - r.n_removed == r.kept_text.count("\n") + 1 for r in got.values())
+
+
 def test_fingerprints_link_texts(docs, texts):
     got = by_id(near_duplicate_report(docs))
     assert len(got) == len(texts)
