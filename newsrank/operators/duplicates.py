@@ -14,6 +14,8 @@ With 10 bands of 4 rows a pair of similarity 0.9 becomes a candidate with probab
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ SHINGLE = 5
 BANDS = 10
 ROWS = 4
 MIN_SIMILARITY = 0.5
+#: Sets at least this similar that share a bucket always end in one cluster.
+NEAR = 0.9
 
 
 def shingle_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
@@ -115,20 +119,52 @@ def near_duplicate_pairs(
     return spread.unionByName(same)
 
 
+def _bucket_links(banded: DataFrame, sets: DataFrame) -> DataFrame:
+    """doc_a, doc_b: verified pairs that connect all sets of one bucket that are ``NEAR`` similar.
+
+    In each round some sets of every bucket lead, and the others are compared with them.  The
+    leaders leave the bucket, and so does a set so similar to a leader that, by the triangle
+    inequality of the Jaccard distance, all sets near it were linked to that leader as well.
+    The number of leaders doubles, so rounds grow with the logarithm of the largest bucket;
+    leaders are drawn evenly, so a large group of near copies leaves in an early round.
+    """
+    settled = MIN_SIMILARITY + (1 - NEAR)
+    bucket, links, leaders = ["band", "bucket"], [], 1
+    while True:
+        sizes = banded.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+        drawn = F.pmod(F.xxhash64(F.lit(leaders), "band", "doc_id"), F.lit(1 << 30)) / (1 << 30) * F.col("n") < leaders
+        members = materialize(
+            banded.join(sizes, bucket).select(*bucket, "doc_id", ((F.col("doc_id") == F.col("first")) | drawn).alias("leads")),
+            "bucket-members",
+        )
+        first = members.where("leads").select(*bucket, F.col("doc_id").alias("doc_a"))
+        met = members.join(first, bucket).where("doc_a < doc_id or (doc_a > doc_id and not leads)").select(
+            *bucket, "doc_a", F.col("doc_id").alias("doc_b")
+        )
+        found = materialize(_verified(met.select("doc_a", "doc_b").distinct(), sets, MIN_SIMILARITY), "bucket-links")
+        links.append(found.select("doc_a", "doc_b"))
+        left = met.join(found.where(F.col("similarity") >= settled), ["doc_a", "doc_b"]).select(
+            *bucket, F.col("doc_b").alias("doc_id")
+        )
+        banded = materialize(
+            members.where("not leads").select(*bucket, "doc_id").join(left, [*bucket, "doc_id"], "left_anti"), "buckets"
+        )
+        if banded.isEmpty():
+            return reduce(DataFrame.unionByName, links)
+        leaders *= 2
+
+
 def near_duplicate_clusters(docs: DataFrame, published: DataFrame) -> DataFrame:
     """representative_id, doc_id for every document: the earliest published one of its cluster.
 
     ``published`` holds doc_id and published_date; null and 0 count as latest, and ties go to
-    the smallest doc_id.  Every set is compared only with the smallest doc_id of each of its
-    buckets, so the work stays linear however many near copies a text has.  Near duplicates
-    that share a bucket meet through that document.
+    the smallest doc_id.  Sets are compared only with a few leaders of each of their buckets, so
+    the work stays linear however many near copies a text has (see ``_bucket_links``).
     """
     members = materialize(shared_sets(shingle_sets(docs)), "shingle-sets")
     sets = members.where(F.col("doc_id") == F.col("rep")).select("doc_id", "shingles")
     banded = materialize(_buckets(sets, BANDS, ROWS), "buckets")
-    first = banded.groupBy("band", "bucket").agg(F.min("doc_id").alias("doc_a"))
-    candidates = banded.join(first, ["band", "bucket"]).select("doc_a", F.col("doc_id").alias("doc_b"))
-    links = _verified(candidates.where("doc_a < doc_b").distinct(), sets, MIN_SIMILARITY)
+    links = _bucket_links(banded, sets)
     linked = components(links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
 
     of_set = members.select("doc_id", "rep").join(linked.withColumnRenamed("node", "rep"), "rep", "left").select(

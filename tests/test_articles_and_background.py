@@ -133,3 +133,15 @@ def test_clusters_of_small_rows(spark):
     got = {r.doc_id: r.representative_id for r in near_duplicate_clusters(docs, docs.drop("terms")).collect()}
     assert got == {"1": "3", "2": "3", "3": "3", "4": "4", "5": "5", "6": "6"}
     assert near_duplicate_clusters(docs.where(F.lit(False)), docs.drop("terms").where(F.lit(False))).count() == 0
+
+
+def test_near_copies_meet_behind_longer_articles_that_quote_them(spark):
+    rows = []
+    for i in range(12):
+        quoted = [f"q{i}x{k}" for k in range(104)]
+        rows += [(f"a{i}x{n}", quoted + [f"o{i}x{n}x{k}" for k in range(115)]) for n in range(300)]
+        rows += [(f"y{i}", [*quoted, "one", "end"]), (f"z{i}", [*quoted, "other", "end"])]
+    docs = spark.createDataFrame(rows, "doc_id string, terms array<string>").withColumn("published_date", F.lit(1))
+    got = {r.doc_id: r.representative_id for r in near_duplicate_clusters(docs, docs.drop("terms")).collect()}
+    assert [i for i in range(12) if got[f"y{i}"] != got[f"z{i}"]] == []
+    assert all(got[d] == d for d, _ in rows if d[0] == "a")
