@@ -16,7 +16,7 @@ The sketch has a fixed size, so it can be handed to every task; everything else
 joined by Spark.  Runs and windows are compared by 128 or more bits of hashes of their words.
 
 Null and empty texts have no words.  Texts shorter than a window stay whole.  Passages repeated
-only inside one document stay, as do all rows that share one id, and rows with a null id (which
+only inside one document or among rows that share one id stay, as do rows with a null id (which
 count as no document).  An empty table gives an empty result.
 """
 
@@ -47,7 +47,7 @@ WORDS = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ROW_FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
-RUN = "anchor long, first_window long, last_window long, n int, id long, start int, windows array<long>"
+RUN = "anchor long, first_window long, last_window long, n int, id long, text_hash long, start int, windows array<long>"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -166,20 +166,23 @@ def _candidates(sketch: Broadcast):
                     pa.array(windows[at + n - 1]),
                     pa.array(n.astype(np.int32)),
                     batch.column("id").take(pa.array(row)),
+                    batch.column("text_hash").take(pa.array(row)),
                     pa.array(start.astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(windows[each])),
                 ],
-                names=["anchor", "first_window", "last_window", "n", "id", "start", "windows"],
+                names=["anchor", "first_window", "last_window", "n", "id", "text_hash", "start", "windows"],
             )
 
     return find
 
 
 def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``(id, start, length)``: spans of words of each document that earlier documents have too."""
+    """``(id, text_hash, start, length)``: spans of words of each text that earlier documents have too."""
     numbered = docs.where(F.col(doc_id).isNotNull())
     hashed = numbered.select(
-        F.col(doc_id).alias("id"), F.transform(words(F.col(text)), lambda w: F.xxhash64(w)).alias("hashes")
+        F.col(doc_id).alias("id"),
+        F.xxhash64(F.col(text)).alias("text_hash"),
+        F.transform(words(F.col(text)), lambda w: F.xxhash64(w)).alias("hashes"),
     )
     sketch = docs.sparkSession.sparkContext.broadcast(_sketch(hashed))
     runs = materialize(hashed.mapInArrow(_candidates(sketch), RUN), "runs")
@@ -187,19 +190,19 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     content = ["anchor", "first_window", "last_window", "n"]
     firsts = materialize(runs.groupBy(*content).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("times")), "run-contents")
     copies = runs.join(firsts.where("times > 1"), content).where("id > first")
-    whole = copies.select("id", "start", (F.col("n") + (WINDOW - 1)).alias("length"))
+    whole = copies.select("id", "text_hash", "start", (F.col("n") + (WINDOW - 1)).alias("length"))
 
     mixed = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("anchor")
     one_each = runs.join(firsts, content).where("id = first").join(mixed, "anchor", "left_semi")
     windows = materialize(
-        one_each.select("anchor", "id", "start", F.posexplode("windows").alias("i", "window")).select(
-            "anchor", "window", "id", (F.col("start") + F.col("i")).alias("start")
+        one_each.select("anchor", "id", "text_hash", "start", F.posexplode("windows").alias("i", "window")).select(
+            "anchor", "window", "id", "text_hash", (F.col("start") + F.col("i")).alias("start")
         ),
         "windows",
     )
     earliest = windows.groupBy("anchor", "window").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     later = windows.join(earliest.where("first < last"), ["anchor", "window"]).where("id > first")
-    return whole.unionByName(later.select("id", "start", F.lit(WINDOW).alias("length")))
+    return whole.unionByName(later.select("id", "text_hash", "start", F.lit(WINDOW).alias("length")))
 
 
 @F.arrow_udf(StructType().add("kept", StringType()).add("n_words", LongType()).add("n_removed", LongType()))
@@ -225,11 +228,12 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def remove_repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """All columns of ``docs`` as ``row``, and ``cut``: the words left (joined by single spaces),
     the number of words and the number removed."""
-    spans = repeated_spans(docs, text, doc_id).groupBy("id").agg(
+    spans = repeated_spans(docs, text, doc_id).groupBy("id", "text_hash").agg(
         F.collect_set(F.struct("start", "length")).alias("spans")
     )
     rows = docs.select(F.struct("*").alias("row"))
-    joined = rows.join(spans, F.col(f"row.{doc_id}") == F.col("id"), "left")
+    same = (F.col(f"row.{doc_id}") == F.col("id")) & (F.xxhash64(F.col(f"row.{text}")) == F.col("text_hash"))
+    joined = rows.join(spans, same, "left")
     return joined.select("row", "spans", _cut(F.col(f"row.{text}"), F.col("spans")).alias("cut"))
 
 

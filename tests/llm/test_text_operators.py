@@ -58,6 +58,13 @@ def test_partitions_of_one_short_text_lose_nothing(spark):
     assert {i: (r.n_words, r.n_removed) for i, r in by_id(substring_dedup_report(short)).items()} == {n: (n, 0) for n in range(61)}
 
 
+def test_texts_that_share_an_id_lose_only_their_own_passages(spark):
+    passage, other = (" ".join(f"{x}{k}" for k in range(60)) for x in "po")
+    rows = [(1, passage), (2, f"start {passage}"), (2, other), (2, "short")]
+    got = {tuple(r) for r in without_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(1, passage), (2, "start"), (2, other), (2, "short")}
+
+
 def test_repeated_lines_go_from_the_later_document(docs, texts):
     got = {r.row.doc_id: r for r in remove_repeated_passages(docs).collect()}
     assert got[2].n_removed == 0 and got[2].kept_text == texts[2]
