@@ -82,38 +82,47 @@ def _links(prints: DataFrame, bits: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, carry: list[str], shingle: int, bits: int, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
-    """Each document's carried columns (``row``), ``id``, ``print`` and ``component_id``.
+    """Each document's carried columns (``row``), ``id``, ``print``, ``component_id`` and ``is_first``.
 
-    The component is the smallest id that links of at most ``bits`` bits lead to.
+    The component is the smallest id that links of at most ``bits`` bits lead to.  One row of each
+    component is its first, also where rows repeat or have no id.
     """
     stored = materialize(
         docs.select(
             F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"),
             F.col(doc_id).alias("id"),
             fingerprints(shingle)(F.col(text)).alias("print"),
+            F.monotonically_increasing_id().alias("n"),
         ),
         "fingerprints",
     )
-    groups = materialize(stored.groupBy("print").agg(F.min("id").alias("first")), "fingerprint-groups")
+    place = F.struct(F.col("id").isNull().alias("late"), "id", "n")
+    groups = materialize(stored.groupBy("print").agg(F.min(place).alias("first")), "fingerprint-groups")
     linked = components(_links(groups.select("print"), bits))
     rooted = groups.join(linked, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("component", "print").alias("root")
     )
-    named = rooted.groupBy("root").agg(F.min("first").alias("component_id")).withColumnRenamed("root", "r")
+    named = rooted.groupBy("root").agg(F.min("first").alias("component_first")).withColumnRenamed("root", "r")
     of_print = materialize(
-        rooted.join(named, F.col("root") == F.col("r")).select(F.col("print").alias("p"), "component_id"),
+        rooted.join(named, F.col("root") == F.col("r")).select(F.col("print").alias("p"), "component_first"),
         "fingerprint-components",
     )
-    return stored.join(of_print, F.col("print") == F.col("p")).select("row", "id", "print", "component_id")
+    return stored.join(of_print, F.col("print") == F.col("p")).select(
+        "row",
+        "id",
+        "print",
+        F.col("component_first.id").alias("component_id"),
+        (F.col("n") == F.col("component_first.n")).alias("is_first"),
+    )
 
 
 def one_of_each(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
-    """``docs`` without those that are near duplicates of a document with a smaller id.
+    """One row of each group of near duplicates in ``docs``: that with the smallest id.
 
-    Rows with a null id stay if no other row of their group has one.
+    A row with a null id stays only if no row of its group has one; of equal ids any one row stays.
     """
     grouped = near_duplicates(docs, docs.columns, shingle, bits)
-    return grouped.where(F.col("id").eqNullSafe(F.col("component_id"))).select("row.*")
+    return grouped.where("is_first").select("row.*")
 
 
 def near_duplicate_report(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:

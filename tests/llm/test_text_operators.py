@@ -102,6 +102,13 @@ def test_fingerprints_link_texts(docs, texts):
     assert {i: r.component_id for i, r in got.items()} == group
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_ids(spark):
+    texts = [" ".join(f"{x}{k}" for k in range(40)) for x in "abc"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2])]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), 3, 2).collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == [(1, texts[0]), (None, texts[1]), (None, texts[2])]
+
+
 def test_token_counts_and_files_equal_the_library(docs, texts, tokenizers):
     counted = by_id(token_count_report(docs, f"{tokenizers}/byte_bpe_50k.json"))
     stored = by_id(token_file_report(docs, f"{tokenizers}/word_bpe_49k.json"))
