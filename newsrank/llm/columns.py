@@ -22,3 +22,9 @@ def words(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body refers to it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def is_finite_vector(vector: Column) -> Column:
+    """True unless a vector is null or holds a null or non-finite component."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    return vector.isNotNull() & finite

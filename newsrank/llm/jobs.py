@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsrank.llm.balanced_packing import balanced_packing_report
 from newsrank.llm.line_dedup import line_dedup_report
 from newsrank.llm.packing import pack
 from newsrank.llm.quality import quality_report
@@ -17,8 +18,10 @@ from newsrank.llm.sentence_pieces import sentence_piece_report
 from newsrank.llm.sharding import sharding_report
 from newsrank.llm.simhash import near_duplicate_report
 from newsrank.llm.substring_dedup import substring_dedup_report
+from newsrank.llm.token_alignment import alignment_report
 from newsrank.llm.token_counts import token_count_report
 from newsrank.llm.token_files import token_file_report
+from newsrank.llm.vector_codes import vector_code_report
 from newsrank.llm.vector_search import vector_search_report
 from newsrank.sources.tables import Tables
 
@@ -78,3 +81,24 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Remove runs of lines that an earlier document has too."""
     return line_dedup_report(Tables(spark, folder).read("documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Align every document's tokens of two tokenizers, and tell how usual its pairs of ids are."""
+    return alignment_report(
+        Tables(spark, folder).read("documents"),
+        tokenizer_file("byte_bpe_50k.json", tokenizers),
+        tokenizer_file("piece_bpe_32k.model", tokenizers),
+    )
+
+
+def balanced_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Pack all documents' tokens into sequences of nearly equal cost without padding."""
+    return balanced_packing_report(
+        Tables(spark, folder).read("documents"), tokenizer_file("byte_bpe_50k.json", tokenizers)
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every vector to four bytes by learned codebooks."""
+    return vector_code_report(Tables(spark, folder).read("embeddings"))
