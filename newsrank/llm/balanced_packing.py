@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsrank.llm.byte_pairs import encode
+from newsrank.llm.byte_pairs import blocks, encode
 
 #: Tokens that are packed together.
 BLOCK = 1 << 22
@@ -70,33 +70,33 @@ def pack_balanced(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: in
     place in it, its cost, and its ids as little-endian 32-bit integers."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, first = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId() << 32
+        first = TaskContext.get().partitionId() << 32
         names, texts, tokens = [], [], 0
 
         def block() -> pa.RecordBatch:
             nonlocal first
-            pieces, sequences = balanced([len(x) // 4 for x in texts], capacity, width)
+            pieces, sequences = balanced([len(x) for x in texts], capacity, width)
             item, start, length, sequence, offset = np.array(pieces, np.int64).reshape(-1, 5).T
             columns = [
                 pa.array([names[i] for i in item], pa.int64()),
                 pa.array(start),
-                pa.array([len(texts[i]) // 4 for i in item], pa.int64()),
+                pa.array([len(texts[i]) for i in item], pa.int64()),
                 pa.array(first + sequence),
                 pa.array(offset),
                 pa.array(cost(length, width)),
-                pa.array([texts[i][4 * a : 4 * (a + n)] for i, a, n in zip(item, start, length)], pa.binary()),
+                pa.array([texts[i][a : a + n].tobytes() for i, a, n in zip(item, start, length)], pa.binary()),
             ]
             first += sequences
             return pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in PIECES.split(", ")])
 
-        for batch in batches:
-            for name, ids in zip(batch.column("doc_id"), encode(tokenizer, batch.column("text"))):
-                names.append(name.as_py())
-                texts.append(ids + end)
-                tokens += len(ids) // 4 + 1
-                if tokens >= BLOCK:
-                    yield block()
-                    names, texts, tokens = [], [], 0
+        for batch in blocks(batches):
+            ids, ends = encode(tokenizer, batch.column("text"), end_id)
+            names += batch.column("doc_id").to_pylist()
+            texts += [ids[a:b] for a, b in zip(ends, ends[1:])]
+            tokens += len(ids)
+            if tokens >= BLOCK:
+                yield block()
+                names, texts, tokens = [], [], 0
         if texts:
             yield block()
 

@@ -24,9 +24,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from newsrank.llm.tokens import token_lists
 from newsrank.llm.worker_state import kept
 
 SPACE = "▁"
@@ -159,7 +158,7 @@ _RUNS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 class _Encoder:
     def __init__(self, path: str):
-        self._pieces = Pieces(path)
+        self.pieces = Pieces(path)
         self._words: dict[str, bytes] = {}
 
     def __call__(self, text: str | None) -> bytes:
@@ -177,40 +176,43 @@ class _Encoder:
                 known.clear()
             for w in words:
                 if w not in known:
-                    known[w] = np.array(self._pieces.encode(SPACE + w), "<i4").tobytes()
+                    known[w] = np.array(self.pieces.encode(SPACE + w), "<i4").tobytes()
             return b"".join([known[w] for w in words])
 
 
-def encoded(model: str) -> Callable[[Column], Column]:
-    """A function of a text column: its ids by the SentencePiece file ``model``."""
+def _lists(packed: list[bytes]) -> pa.ListArray:
+    """Packed ids as an Arrow list column."""
+    ends = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = kept(("sentencepiece ids", model), lambda: _Encoder(model))
-        for texts in batches:
-            yield token_lists([encoder(x) for x in texts.to_pylist()])
 
-    return encode
+def _texts(pieces: Pieces, lists: pa.ListArray) -> pa.Array:
+    """The texts that lists of ids stand for."""
+    ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    texts = (b"".join(map(pieces.decoded.__getitem__, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:], strict=True))
+    return pa.array([x.removeprefix(b" ").decode(errors="replace") for x in texts], pa.string())
+
 
+def encoded_and_decoded(model: str) -> Callable[[Column], Column]:
+    """A function of a text column: its ``ids`` by the SentencePiece file ``model``, and the
+    ``text`` they stand for.
 
-def decoded(model: str) -> Callable[[Column], Column]:
-    """A function of a column of id lists: the texts they stand for."""
+    Both come from one function, so that a task needs one Python worker with one model.
+    """
 
-    @F.arrow_udf(StringType())
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        added = kept(("sentencepiece texts", model), lambda: Pieces(model).decoded).__getitem__
-        for lists in batches:
-            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            texts = (b"".join(map(added, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:], strict=True))
-            yield pa.array([x.removeprefix(b" ").decode(errors="replace") for x in texts], pa.string())
+    @F.arrow_udf(StructType().add("ids", ArrayType(IntegerType())).add("text", StringType()))
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = kept(("sentencepiece", model), lambda: _Encoder(model))
+        for texts in batches:
+            ids = _lists([encoder(x) for x in texts.to_pylist()])
+            yield pa.StructArray.from_arrays([ids, _texts(encoder.pieces, ids)], names=["ids", "text"])
 
-    return decode
+    return both
 
 
 def sentence_piece_report(docs: DataFrame, model: str) -> DataFrame:
     """For each document its number of ids, and digests of the ids and of the decoded text."""
-    ids = docs.select("doc_id", encoded(model)(F.col("text")).alias("ids"))
-    both = ids.select("doc_id", "ids", decoded(model)(F.col("ids")).alias("text"))
+    both = docs.select("doc_id", encoded_and_decoded(model)(F.col("text")).alias("both")).select("doc_id", "both.*")
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return both.select(
         "doc_id",

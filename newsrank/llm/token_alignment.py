@@ -104,13 +104,15 @@ class _Aligner:
 
     def __call__(self, texts: list[str]) -> Iterator[tuple]:
         """For each text its numbers of tokens, groups and links, its groups, and its pairs of ids."""
-        for text, pieces in zip(texts, self._b.encode(texts, num_threads=1), strict=True):
-            whole = f" {text}"
+        spaced = [f" {text}" for text in texts]
+        a_ids, ends = self._a.encode(pa.array(spaced, pa.string()), special=False)
+        a_ids = np.split(a_ids.astype(np.int64), ends[1:-1])
+        for text, of_a, pieces in zip(spaced, a_ids, self._b.encode(texts, num_threads=1), strict=True):
             # Byte-level ids always give the text back; pieces don't if it holds their sign for a space.
-            if not text or self._sides[1].text(pieces) != whole.encode():
+            if text == " " and not pieces or self._sides[1].text(pieces) != text.encode():
                 yield 0, 0, 0, 0, "", ((), ())
                 continue
-            ids = self._a.plain(whole).astype(np.int64), np.array(pieces, np.int64)
+            ids = of_a, np.array(pieces, np.int64)
             a, b, a_lasts, b_lasts = overlaps(*(np.cumsum(side.length[i]) for side, i in zip(self._sides, ids)))
             pair, times = np.unique(ids[0][a] * PAIR + ids[1][b], return_counts=True)
             yield len(ids[0]), len(ids[1]), len(a_lasts), len(a), self._written(ids, a_lasts, b_lasts), (pair, times)

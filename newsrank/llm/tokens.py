@@ -12,9 +12,6 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
-
-from newsrank.llm.worker_state import kept
 
 WHITE = "\t-\r \x85\xa0  -     　"
 #: Words whose ids a worker remembers before it starts afresh (about 200 MB).
@@ -102,20 +99,3 @@ class WordTokens:
         if new:
             self._learn(needed if len(new) + len(self._words) > MOST_WORDS else new)
         return zip(firsts, split, strict=True)
-
-
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<i4").tobytes()
-
-
-def encode(path: str, texts: pa.Array) -> list[bytes]:
-    """The ids of each text (null: none) as little-endian 32-bit integers."""
-    encoder = kept(("ids", path), lambda: WordTokens(path, _packed))
-    parts = encoder.parts(x or "" for x in texts.to_pylist())
-    return [first + b"".join(map(encoder.known, words)) for first, words in parts]
-
-
-def token_lists(packed: list[bytes]) -> pa.ListArray:
-    """Packed ids as an Arrow list column."""
-    ends = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))

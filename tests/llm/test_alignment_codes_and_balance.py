@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,8 +23,11 @@ from newsrank.llm.vector_codes import Codebook, vector_code_report
 def test_fast_ids_equal_the_library(texts, tokenizers, file):
     library, fast = Tokenizer.from_file(f"{tokenizers}/{file}"), BytePairs(f"{tokenizers}/{file}")
     odd = ["ΟΔΟΣ. Σς", "a\0b", "İIıi ﬁ Ǆ é́ 'S don'T’s", "\x1c\x85  x", "x" * 3000, " " * 1_000_000 + "x", "\U0001e5d0 ၀ 1²½", "<|startoftext|> a<|endoftext|>"]
-    for text in [*texts.values(), *odd]:
-        assert fast.packed(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    every = [*texts.values(), *odd, "a  b", " a", "a ", None, "two words", "two words"]
+    ids, ends = fast.encode(pa.array(every))
+    for text, a, b in zip(every, ends, ends[1:]):
+        assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert fast.encode(pa.array([], pa.string()))[1].tolist() == [0]
 
 
 @given(st.sets(st.integers(1, 99)), st.sets(st.integers(1, 99)))
