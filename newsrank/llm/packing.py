@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from newsrank.llm.tokens import encode
+from newsrank.llm.byte_pairs import blocks, encode
 from newsrank.session import materialize
 
 GROUP = 1 << 16
@@ -64,15 +64,14 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataF
     """Each document's ids with ``end_id``, cut into pieces of at most ``capacity``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<i4").tobytes()
-        for batch in batches:
+        for batch in blocks(batches):
+            ids, ends = encode(tokenizer, batch.column("text"), end_id)
             rows = []
-            for doc_id, packed in zip(batch.column("doc_id").to_pylist(), encode(tokenizer, batch.column("text")), strict=True):
-                packed += end
-                n = len(packed) // 4
+            for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), ends.tolist(), ends[1:].tolist(), strict=False):
+                n = last - first
                 bounds = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 rows += [
-                    (doc_id, i, a, b - a, zlib.crc32(packed[4 * a : 4 * b]))
+                    (doc_id, i, a, b - a, zlib.crc32(ids[first + a : first + b]))
                     for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True))
                 ]
             columns = list(zip(*rows, strict=True)) or [()] * 5
@@ -89,9 +88,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048)
     """One row per piece: its document, span, checksum, sequence and place in the sequence."""
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = pd.concat(batches)
-        if len(group):
-            group = group.sort_values(["length", "doc_id", "piece", "ids_crc32"], ascending=[False, True, True, True])
+        filled = [b for b in batches if len(b)]
+        if filled:
+            group = pd.concat(filled).sort_values(["length", "doc_id", "piece", "ids_crc32"], ascending=[False, True, True, True])
             bins, places = sum_of_squares(group["length"].to_numpy(), capacity)
             yield group.assign(sequence_id=(TaskContext.get().partitionId() << 32) + bins, offset=places)
 
