@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from newsrank.llm.tokens import encode, token_lists
+from newsrank.llm.byte_pairs import blocks, encode
 from newsrank.operators.sequences import running_within
 from newsrank.session import materialize, scratch_path
 
@@ -31,14 +31,12 @@ def write_tokens(
     docs: DataFrame, path: str, tokenizer: str, end_id: int, row_group_mb: int = 64, page_kb: int = 256
 ) -> None:
     """Encode ``text`` of every document, add ``end_id``, and write the ids to ``path``."""
-    end = np.array([end_id], "<i4").tobytes()
-
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [x + end for x in encode(tokenizer, batch.column("text"))]
-            n = pa.array([len(x) // 4 for x in packed], pa.int64())
+        for batch in blocks(batches):
+            ids, ends = encode(tokenizer, batch.column("text"), end_id)
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), n, token_lists(packed)], names=["doc_id", "n_tokens", "ids"]
+                [batch.column("doc_id"), pa.array(np.diff(ends)), lists], names=["doc_id", "n_tokens", "ids"]
             )
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text")).repartitionByRange("doc_id")
