@@ -2,7 +2,7 @@
 
 A feed message carries an article as a JSON object (``payload``), or a null payload
 for a take-down.  A payload is valid when it is one JSON object whose values fit the
-article schema; Spark's JSON reader decodes it, and a corrupt-record column flags
+article schema; Spark's JSON reader decodes it, which rules out
 truncated text, HTML error pages, wrongly typed fields (a quoted ``published_date``,
 ``contents`` that is not a list, a number as ``title``) and other non-objects.  Messages that share a
 ``feed_offset`` are redelivered copies of one message.
@@ -21,14 +21,8 @@ from newsrank.schemas import ARTICLE, ARTICLE_COLUMNS, BLOCK_FIELDS
 
 FEED_COLUMNS = ("feed_offset", "article_key", "payload", "event_time", "received_at")
 _CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = StructType(ARTICLE.fields + [StructField(_CORRUPT, StringType(), True)])
-
-
-def decode_payload(payload: Column | str) -> Column:
-    """The payload decoded into the article schema, with a corrupt-record field."""
-    payload = F.col(payload) if isinstance(payload, str) else payload
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
-    return F.from_json(payload, _DECODE_SCHEMA, options)
+_WRAPPED = StructType([StructField("article", ARTICLE), StructField(_CORRUPT, StringType())])
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 
 _TEXT_FIELDS = [f.name for f in ARTICLE.fields if isinstance(f.dataType, StringType)]
@@ -58,18 +52,21 @@ def text_fields_hold_text(payload: Column) -> Column:
     return F.when(payload.rlike(_MAYBE_NOT_TEXT), checked).otherwise(F.lit(True))
 
 
-def payload_is_valid(payload: Column, decoded: Column) -> Column:
-    """A non-null payload that is one JSON object fitting the article schema."""
-    shaped = payload.rlike(r"^\s*\{") & payload.rlike(r"\}\s*$")
-    # The reader stops after the first object; as a list, whatever follows it shows.
-    shaped &= F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
-    fits = payload.isNotNull() & decoded.isNotNull() & decoded[_CORRUPT].isNull() & shaped
-    return F.when(fits, text_fields_hold_text(payload)).otherwise(F.lit(False))
-
+def with_article(rows: DataFrame, payload: str = "payload") -> DataFrame:
+    """``rows`` with ``article``: the payload decoded, or null unless it is one JSON object that
+    fits the article schema.
 
-def message_kind(payload: Column, valid: Column) -> Column:
-    """'takedown' for a null payload, 'upsert' for a valid one, else 'invalid'."""
-    return F.when(payload.isNull(), F.lit("takedown")).when(valid, F.lit("upsert")).otherwise(F.lit("invalid"))
+    The reader stops behind the first value, so text after it would go unseen.  The payload is
+    therefore read twice, as the field of an object and as the item of a list.  They end with
+    different brackets, so no payload can close both early.
+    """
+    text = F.col(payload)
+    wrapped = F.from_json(F.concat(F.lit('{"article":'), text, F.lit("}")), _WRAPPED, _OPTIONS)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    decoded = F.col("_decoded")
+    fits = decoded[_CORRUPT].isNull() & decoded["article"].isNotNull()
+    article = F.when(fits, F.when(alone, F.when(text_fields_hold_text(text), decoded["article"])))
+    return rows.withColumn("_decoded", wrapped).withColumn("article", article).drop("_decoded")
 
 
 def dedupe_feed(feed: DataFrame) -> DataFrame:
@@ -86,13 +83,8 @@ def dedupe_feed(feed: DataFrame) -> DataFrame:
 
 def classify_feed(messages: DataFrame) -> DataFrame:
     """Messages plus ``article`` (decoded struct, null unless valid) and ``kind``."""
-    decoded = messages.withColumn("_decoded", decode_payload("payload"))
-    valid = payload_is_valid(F.col("payload"), F.col("_decoded"))
-    return decoded.select(
-        *messages.columns,
-        F.when(valid, F.col("_decoded").dropFields(_CORRUPT)).alias("article"),
-        message_kind(F.col("payload"), valid).alias("kind"),
-    )
+    kind = F.when(F.col("payload").isNull(), "takedown").when(F.col("article").isNotNull(), "upsert").otherwise("invalid")
+    return with_article(messages).withColumn("kind", kind)
 
 
 def ingest_feed(feed: DataFrame) -> DataFrame:

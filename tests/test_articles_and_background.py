@@ -48,6 +48,16 @@ PAYLOADS = {
     '{"id": "a"} and more }': "invalid",
     "{'id': 'a'}": "invalid",
     "": "invalid",
+    ' \t{"id": "a"} ': "upsert",
+    '{"id": "a"}],[{"id": "b"}': "invalid",
+    '{"id": "a"}] {"id": "b"}': "invalid",
+    '{"id": "a"}, "b": {"id": "b"}': "invalid",
+    '{"id": "a"}}': "invalid",
+    '[{"id": "a"}]': "invalid",
+    '[{"id": "a"}, {"id": "b"}]': "invalid",
+    '{"id": "a", "published_date": "5"}': "invalid",
+    "null": "invalid",
+    "5": "invalid",
 }
 
 
@@ -56,6 +66,19 @@ def test_only_well_typed_payloads_are_articles(spark):
     assert {r.payload: r.kind for r in classify_feed(df).collect()} == PAYLOADS
 
 
+def test_lines_that_are_not_one_article_fail_the_job(spark, tmp_folder):
+    lines = spark.createDataFrame([(p,) for p in PAYLOADS], "value string")
+    lines.write.text(os.path.join(tmp_folder, "all"))
+    good = sum(kind == "upsert" for kind in PAYLOADS.values())
+    assert read_articles(spark, os.path.join(tmp_folder, "all"), "DROPMALFORMED").count() == good
+    assert read_articles(spark, os.path.join(tmp_folder, "all"), "PERMISSIVE").where("id is not null").count() == good
+    for i, line in enumerate(p for p, kind in PAYLOADS.items() if kind == "invalid"):
+        path = os.path.join(tmp_folder, str(i))
+        spark.createDataFrame([('{"id": "a"}',), (line,)], "value string").coalesce(1).write.text(path)
+        with pytest.raises(Exception, match="not one JSON article"):
+            read_articles(spark, path).count()
+
+
 def test_reports_of_long_and_odd_queries(spark, tmp_folder):
     queries = ["word " * 400, "a b", "a_b", "two\n  1:lines", "é/=%"]
     hits = [(i, q, r, f"d{r}", 0.5 / r, "a\n  1:title\n") for i, q in enumerate(queries) for r in (1, 2)]
