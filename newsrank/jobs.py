@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsrank.functions.dph import dph_term_score, mean_length
-from newsrank.operators import analysis, duplicates, evaluation, learning, profiles, ranking, scoring, sketches, versions
+from newsrank.operators import (
+    analysis, duplicates, evaluation, learning, phrases, profiles, ranking, scoring, sketches, takedown_copies,
+    term_lookup, versions,
+)
 from newsrank.operators.analysis import Analyzer
 from newsrank.operators.sequences import max_before
 from newsrank.plans import background, maintenance, tuning
@@ -303,6 +306,31 @@ def query_log_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def search_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents that hold a query's terms side by side."""
+    t, analyzer = _setup(spark, folder)
+    docs = materialize(analysis.analyze_documents(t.articles, analyzer), "analyzed")
+    return phrases.search_phrases(docs, analysis.analyze_queries(t.queries, analyzer))
+
+
+def _query_vocabulary(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The queries' distinct terms and the corpus lexicon."""
+    t, analyzer, idx = _index(spark, folder)
+    terms = analysis.analyze_queries(t.queries, analyzer).select(F.explode("terms").alias("term")).distinct()
+    return terms, idx.lexicon.select("term", "df")
+
+
+def fuzzy_query_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus terms that at most two edits separate from a query term."""
+    return term_lookup.near_terms(*_query_vocabulary(spark, folder))
+
+
+def wildcard_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus terms that match wildcard patterns made from the queries' terms."""
+    terms, lexicon = _query_vocabulary(spark, folder)
+    return term_lookup.match_patterns(term_lookup.query_patterns(terms), lexicon)
+
+
 # --- corpus profiles --------------------------------------------------------------------
 
 
@@ -518,6 +546,18 @@ def assessment_pool(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def judged_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every judgment with the article version that was live when it was given."""
+    t = Tables(spark, folder)
+    return versions.judged_versions(t.judgments, versions.article_versions(t.articles, t.article_feed))
+
+
+def copies_of_takedowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies of taken-down articles that stayed readable while the article was down."""
+    t = Tables(spark, folder)
+    return takedown_copies.copies_of_takedowns(t.articles, t.article_feed)
+
+
 # --- index maintenance ------------------------------------------------------------------
 
 

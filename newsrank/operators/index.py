@@ -1,24 +1,53 @@
 """Inverted-index tables: postings, lexicon and corpus statistics.
 
-All three are plain aggregates.  Postings group (doc_id, term) pairs; the lexicon
-sums them per term with a partial aggregate before the shuffle, so a term held by a
-third of all documents costs one row per map task, not one per posting.
+Postings are counted inside each document's row.  The lexicon sums them per term with a
+partial aggregate before the shuffle, so a term held by a third of all documents costs one
+row per map task, not one per posting.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def term_positions(terms: Column | str) -> Column:
+    """Each distinct term of a list with its positions from 1: ``array<struct<term, positions>>``.
+
+    The list is sorted once and cut where the term changes, so a document is worked on in its own
+    row and no token is shuffled.
+    """
+    terms = F.col(terms) if isinstance(terms, str) else terms
+    placed = F.sort_array(F.transform(terms, lambda t, i: F.struct(t.alias("term"), (i + 1).alias("pos"))))
+
+    def starts(names: Column) -> Column:
+        every = F.when(F.size(names) > 0, F.sequence(F.lit(1), F.size(names))).otherwise(F.array().cast("array<int>"))
+        return F.filter(every, lambda i: (i == 1) | (F.get(names, i - 1) != F.get(names, i - 2)))
+
+    def cut(found: Column) -> Column:
+        names, places, begin = found["names"], found["places"], found["starts"]
+        end = F.slice(F.concat(F.slice(begin, 2, F.size(begin)), F.array(F.size(names) + 1)), 1, F.size(begin))
+        return F.zip_with(
+            begin, end, lambda a, b: F.struct(F.get(names, a - 1).alias("term"), F.slice(places, a, b - a).alias("positions"))
+        )
+
+    # What is used for every item is first put into a list of one, so that it is computed once.
+    once = F.transform(F.array(placed), lambda p: F.struct(p["term"].alias("names"), p["pos"].alias("places")))
+    with_starts = F.transform(once, lambda x: F.struct(x["names"].alias("names"), x["places"].alias("places"), starts(x["names"]).alias("starts")))
+    return F.get(F.transform(with_starts, cut), F.lit(0))
+
+
+def positional_postings(docs: DataFrame) -> DataFrame:
+    """doc_id, term, positions (ascending, from 1) for each term a document holds."""
+    return docs.select("doc_id", F.inline(term_positions("terms"))).select("doc_id", "term", "positions")
+
+
 def term_frequencies(docs: DataFrame) -> DataFrame:
     """doc_id, term, tf, doc_length for each term a document holds."""
-    exploded = docs.select("doc_id", "doc_length", F.explode("terms").alias("term"))
-    return exploded.groupBy("doc_id", "term", "doc_length").agg(F.count(F.lit(1)).alias("tf")).select(
-        "doc_id", "term", "tf", "doc_length"
-    )
+    held = docs.select("doc_id", "doc_length", F.inline(term_positions("terms")))
+    return held.select("doc_id", "term", F.size("positions").cast("long").alias("tf"), "doc_length")
 
 
 def collection_frequencies(postings: DataFrame) -> DataFrame:
