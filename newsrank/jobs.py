@@ -18,7 +18,7 @@ from newsrank.operators import (
 )
 from newsrank.operators.analysis import Analyzer
 from newsrank.operators.sequences import max_before
-from newsrank.plans import background, maintenance, tuning
+from newsrank.plans import background, impact_search, maintenance, tuning
 from newsrank.plans import search as plan
 from newsrank.plans.maintenance import load_index
 from newsrank.plans.reports import read_reports, render_reports, write_reports
@@ -185,6 +185,18 @@ def search_exact(spark: SparkSession, folder: str) -> DataFrame:
     return plan.search(idx, t.queries, analyzer, arithmetic="exact")
 
 
+def search_bm25(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten diverse hits per query by BM25, from the posting blocks that can matter."""
+    t, analyzer, idx = _index(spark, folder)
+    return impact_search.search_bm25(impact_search.build_impact_index(idx), t.queries, analyzer)
+
+
+def search_block_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of its terms' posting blocks each query has to read for its best BM25 hits."""
+    t, analyzer, idx = _index(spark, folder)
+    return impact_search.block_reads(impact_search.build_impact_index(idx), t.queries, analyzer)
+
+
 def diversify(spark: SparkSession, folder: str) -> DataFrame:
     """query_id, rank, doc_id, score, title of each query's greedy top ten."""
     return search(spark, folder).select("query_id", "rank", "doc_id", "score", "title")
