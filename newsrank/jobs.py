@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from newsrank.functions.dph import dph_term_score, mean_length
 from newsrank.operators import (
-    analysis, duplicates, evaluation, learning, phrases, profiles, ranking, scoring, sketches, takedown_copies,
+    analysis, duplicates, evaluation, index, learning, phrases, profiles, ranking, scoring, sketches, takedown_copies,
     term_lookup, versions,
 )
 from newsrank.operators.analysis import Analyzer
@@ -87,7 +87,7 @@ def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
     """n_docs, total_terms and both mean lengths of the corpus."""
-    return _index(spark, folder)[2].stats
+    return index.corpus_stats(analyze_documents(spark, folder))
 
 
 def collection_frequencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,7 @@ def top_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
 
 def doc_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Analyzed document lengths in buckets of 50 terms."""
-    return profiles.doc_length_histogram(_index(spark, folder)[2].docs)
+    return profiles.doc_length_histogram(analyze_documents(spark, folder))
 
 
 def build_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,10 +141,10 @@ def match_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def score_terms(spark: SparkSession, folder: str) -> DataFrame:
     """DPH term scores of every match, truncated arithmetic."""
     t, analyzer, idx, stats, aq = _hits(spark, folder)
-    matches = scoring.match_candidates(idx.postings, scoring.query_terms(aq))
     if stats is None:
-        return matches.limit(0)
-    scored = scoring.score_terms(matches, idx.lexicon, stats)
+        nothing = "query_id bigint, pos int, doc_id string, term string, tf bigint, cf bigint, doc_length bigint, term_score double"
+        return spark.createDataFrame([], nothing)
+    scored = scoring.score_query_terms(idx.postings, idx.lexicon, scoring.query_terms(aq), stats)
     return scored.select("query_id", "pos", "doc_id", "term", "tf", "cf", "doc_length", "term_score")
 
 
@@ -622,7 +622,7 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of analyzed document length."""
-    return sketches.approx_doc_length_quantiles(_index(spark, folder)[2].docs)
+    return sketches.approx_doc_length_quantiles(analyze_documents(spark, folder))
 
 
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -701,10 +701,6 @@ def tune_search_parameters(spark: SparkSession, folder: str) -> DataFrame:
 # --- corpus-scale analyses -----------------------------------------------------------------
 
 
-def _ordered_scores(term_scores: DataFrame, key: str) -> DataFrame:
-    return scoring.score_documents(term_scores.withColumnRenamed(key, "query_id")).withColumnRenamed("query_id", key)
-
-
 def known_item_retrieval(spark: SparkSession, folder: str) -> DataFrame:
     """Every title used as a query: how many candidates it has and where its article ranks."""
     t, analyzer, idx = _index(spark, folder)
@@ -714,7 +710,12 @@ def known_item_retrieval(spark: SparkSession, folder: str) -> DataFrame:
     titles = idx.docs.select(F.col("doc_id").alias("query_id"), F.col("title").alias("query"))
     analyzed = analysis.analyze_queries(titles, analyzer).where(F.size("terms") > 0)
     scores = plan.score_queries(idx, analyzed, stats).withColumnRenamed("query_id", "item")
-    own = scores.where(F.col("item") == F.col("doc_id")).select("item", F.col("score").alias("own"))
+    # An article's own score needs only its own postings.
+    terms = scoring.query_terms(analyzed).join(idx.lexicon.select("term", "cf"), "term")
+    itself = terms.join(idx.postings, (F.col("query_id") == F.col("doc_id")) & (terms["term"] == idx.postings["term"])).drop(idx.postings["term"])
+    own = scoring.score_documents(scoring.score_terms(itself, idx.lexicon, stats)).select(
+        F.col("query_id").alias("item"), F.col("score").alias("own")
+    )
     better = (F.col("score") > F.col("own")) | ((F.col("score") == F.col("own")) & (F.col("doc_id") < F.col("item")))
     per_item = scores.join(own, "item").groupBy("item").agg(
         F.count(F.lit(1)).alias("n_candidates"),
@@ -741,10 +742,13 @@ def topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def _reranking_candidates(spark: SparkSession, folder: str):
     t, analyzer, idx, stats, aq = _hits(spark, folder)
-    matches = scoring.match_candidates(idx.postings, scoring.query_terms(aq))
-    truncated = scoring.score_documents(scoring.score_terms(matches, idx.lexicon, stats))
+    if stats is None:
+        return t, None
+    matches = scoring.score_query_terms(idx.postings, idx.lexicon, scoring.query_terms(aq), stats)
+    ranked = materialize(ranking.rank_results(scoring.score_documents(matches), k=learning.CANDIDATES), "candidates")
+    # Everything else is needed for these candidates only.
+    matches = matches.join(ranked.select("query_id", "doc_id"), ["query_id", "doc_id"], "left_semi")
     exact = scoring.score_documents(scoring.score_terms(matches, idx.lexicon, stats, "exact"))
-    ranked = ranking.rank_results(truncated).where(F.col("rank") <= learning.CANDIDATES)
     matched = matches.groupBy("query_id", "doc_id").agg(
         F.count(F.lit(1)).alias("n_matched"), F.first("query_length").alias("query_length"),
         F.first("doc_length").alias("doc_length"),
@@ -763,6 +767,8 @@ def _reranking_candidates(spark: SparkSession, folder: str):
 def learn_to_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Rerank each held-out query's best DPH candidates with a model learned from judgments."""
     t, cands = _reranking_candidates(spark, folder)
+    if cands is None:
+        return spark.createDataFrame([], "query_id bigint, rank int, doc_id string, score double")
     held_out = F.col("query_id") % 5 == 0
     labels = evaluation.resolve_judgments(t.judgments.where(~held_out)).select(
         "query_id", "doc_id", (F.col("relevance") >= 1).cast("double").alias("label")

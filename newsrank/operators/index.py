@@ -8,6 +8,8 @@ row per map task, not one per posting.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +52,23 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     return held.select("doc_id", "term", F.size("positions").cast("long").alias("tf"), "doc_length")
 
 
+def ordered_by_term(postings: DataFrame) -> DataFrame:
+    """Postings in the order of their terms, as they are stored: each file and row group then holds a
+    narrow range of terms, and readers of few terms skip the rest."""
+    return postings.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id")
+
+
+def in_term_ranges(terms: DataFrame, most: int = 32) -> Column:
+    """True for a ``term`` that may be one of ``terms``: a condition of at most ``most`` ranges, which
+    Parquet readers check against whole row groups."""
+    # Terms are ASCII letters and digits, so there are at most 36 + 36² beginnings.
+    begun = terms.groupBy(F.substring("term", 1, 2).alias("begin")).agg(F.min("term").alias("low"), F.max("term").alias("high"))
+    found = sorted((r.low, r.high) for r in begun.collect())
+    step = -(-len(found) // most) or 1
+    ranges = [(found[i][0], found[min(i + step, len(found)) - 1][1]) for i in range(0, len(found), step)]
+    return reduce(or_, [F.col("term").between(low, high) for low, high in ranges], F.lit(False))
+
+
 def collection_frequencies(postings: DataFrame) -> DataFrame:
     """term, cf: total occurrences of each term over the corpus."""
     return postings.groupBy("term").agg(F.sum("tf").cast("long").alias("cf"))

@@ -20,25 +20,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrank.operators.analysis import DEFAULT_PARAGRAPHS, Analyzer, analyze_corpus, dedupe_articles
-from newsrank.operators.index import corpus_stats, term_frequencies
+from newsrank.operators.index import corpus_stats, ordered_by_term, term_frequencies
 from newsrank.operators.profiles import publication_month
 from newsrank.operators.versions import feed_changes, upsert_feed_into_articles
 from newsrank.plans.reports import render_reports, write_reports
 from newsrank.plans.search import SearchIndex, build_index, search
-from newsrank.session import complete_attempts, first_complete_attempt, new_attempt
+from newsrank.session import complete_attempts, first_complete_attempt, materialize, new_attempt
 from newsrank.sources.feed import dedupe_feed, quarantine_feed
 
 
 def store_index(idx: SearchIndex, path: str) -> SearchIndex:
     """Write docs, postings, lexicon and stats under ``path`` and read them back."""
-    for name in ("docs", "postings", "lexicon", "stats"):
+    ordered_by_term(idx.postings).write.parquet(f"{path}/postings")
+    for name in ("docs", "lexicon", "stats"):
         getattr(idx, name).write.parquet(f"{path}/{name}")
     return load_index(idx.docs.sparkSession, path)
 
 
 def load_index(spark: SparkSession, path: str) -> SearchIndex:
     """An index stored by :func:`store_index`; articles are never read."""
-    return SearchIndex(*[spark.read.parquet(f"{path}/{name}") for name in ("docs", "postings", "lexicon", "stats")])
+    tables = [spark.read.parquet(f"{path}/{name}") for name in ("docs", "postings", "lexicon", "stats")]
+    return SearchIndex(*tables, by_term=True)
 
 
 def touched_ids(articles: DataFrame, feed: DataFrame) -> DataFrame:
@@ -61,10 +63,10 @@ def refresh_index(
     paragraphs: int | None = DEFAULT_PARAGRAPHS,
 ) -> SearchIndex:
     """Write the refreshed index under ``path`` and record the applied feed offsets."""
-    touched = touched_ids(articles, feed).withColumnRenamed("id", "doc_id")
+    touched = materialize(touched_ids(articles, feed).withColumnRenamed("id", "doc_id"), "touched-ids")
     merged = upsert_feed_into_articles(articles.join(touched.withColumnRenamed("doc_id", "id"), "id", "left_semi"), feed)
     merged = merged.join(touched.withColumnRenamed("doc_id", "id"), "id", "left_semi")
-    fresh_docs = analyze_corpus(merged, analyzer, paragraphs)
+    fresh_docs = materialize(analyze_corpus(merged, analyzer, paragraphs), "changed-documents")
     fresh_postings = term_frequencies(fresh_docs)
 
     kept_docs = stored.docs.join(touched, "doc_id", "left_anti")
@@ -81,9 +83,8 @@ def refresh_index(
     ).where(F.col("cf") > 0)
 
     refreshed = store_index(SearchIndex(docs, postings, lexicon, corpus_stats(docs)), path)
-    spark = articles.sparkSession
     dedupe_feed(feed).select("feed_offset").write.parquet(f"{path}/applied_offsets")
-    return SearchIndex(refreshed.docs, refreshed.postings, refreshed.lexicon, spark.read.parquet(f"{path}/stats"))
+    return refreshed
 
 
 def nightly_refresh(

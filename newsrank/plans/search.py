@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrank.operators.analysis import DEFAULT_PARAGRAPHS, Analyzer, analyze_corpus, analyze_queries
-from newsrank.operators.index import CorpusStats, corpus_stats, lexicon, term_frequencies
+from newsrank.operators.index import CorpusStats, corpus_stats, in_term_ranges, lexicon, ordered_by_term, term_frequencies
 from newsrank.operators.ranking import DEFAULT_BATCH, DEFAULT_K, DEFAULT_THRESHOLD, diversify
 from newsrank.operators.scoring import query_terms, score_documents, score_query_terms
 from newsrank.schemas import RESULT
@@ -23,12 +23,15 @@ from newsrank.session import materialize as materialize_table
 @dataclass(frozen=True)
 class SearchIndex:
     """docs (doc_id, title, doc_length), postings (doc_id, term, tf, doc_length),
-    lexicon (term, cf, df) and stats (one row of corpus scalars)."""
+    lexicon (term, cf, df) and stats (one row of corpus scalars).
+
+    ``by_term`` tells that postings are stored in the order of their terms."""
 
     docs: DataFrame
     postings: DataFrame
     lexicon: DataFrame
     stats: DataFrame
+    by_term: bool = False
 
     def corpus_stats(self) -> CorpusStats | None:
         return CorpusStats.of(self.stats)
@@ -51,14 +54,15 @@ def index_from_documents(analyzed: DataFrame, materialize: bool = True, path: st
         return materialize_table(df, name) if materialize else df
 
     analyzed = put(analyzed, "analyzed")
-    postings = put(term_frequencies(analyzed), "postings")
+    postings = term_frequencies(analyzed)
+    postings = put(postings if path is None else ordered_by_term(postings), "postings")
     lex = put(lexicon(postings), "lexicon")
     docs = analyzed.select("doc_id", "title", "doc_length")
     stats = corpus_stats(analyzed)
     if path is not None:
         docs = put(docs, "docs")
         stats = put(stats, "stats")
-    return SearchIndex(docs=docs, postings=postings, lexicon=lex, stats=stats)
+    return SearchIndex(docs=docs, postings=postings, lexicon=lex, stats=stats, by_term=path is not None)
 
 
 def build_index(
@@ -81,8 +85,9 @@ def score_queries(
     index: SearchIndex, analyzed_queries: DataFrame, stats: CorpusStats, arithmetic: str = "truncated"
 ) -> DataFrame:
     """query_id, doc_id, score for every candidate of every analyzed query."""
-    scored = score_query_terms(index.postings, index.lexicon, query_terms(analyzed_queries), stats, arithmetic)
-    return score_documents(scored)
+    terms = query_terms(analyzed_queries)
+    postings = index.postings.where(in_term_ranges(terms)) if index.by_term else index.postings
+    return score_documents(score_query_terms(postings, index.lexicon, terms, stats, arithmetic))
 
 
 def empty_results(spark: SparkSession) -> DataFrame:

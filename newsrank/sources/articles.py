@@ -15,13 +15,14 @@ def read_articles(spark: SparkSession, path: str, mode: str = "FAILFAST") -> Dat
     """Articles stored one JSON object per line, decoded into the article schema.
 
     A line is an article under the same rule as a payload of the feed: exactly one JSON object
-    whose fields have the right types; unknown keys are ignored.  ``FAILFAST`` (the default)
+    whose fields have the right types; unknown keys are ignored.  Numbers in content blocks, as which
+    some corpora store dates and image sizes, are kept as text.  ``FAILFAST`` (the default)
     stops at the first other line, ``PERMISSIVE`` keeps such lines as rows of nulls, and
     ``DROPMALFORMED`` leaves them out.
     """
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {_MODES}")
-    lines = with_article(spark.read.option("lineSep", "\n").text(path), "value")
+    lines = with_article(spark.read.option("lineSep", "\n").text(path), "value", numbers_in_blocks=True)
     found = F.col("article").isNotNull()
     if mode == "FAILFAST":
         message = F.concat(F.lit("line is not one JSON article: "), F.substring("value", 1, 200))

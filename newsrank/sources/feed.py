@@ -35,24 +35,26 @@ _MAYBE_NOT_TEXT = (
 )
 
 
-def text_fields_hold_text(payload: Column) -> Column:
-    """No text field of the article or its blocks holds a number, a boolean, a list or an object.
+def text_fields_hold_text(payload: Column, numbers_in_blocks: bool = False) -> Column:
+    """No text field of the article or its blocks holds a number, a boolean, a list or an object;
+    with ``numbers_in_blocks`` a block's may hold a number.
 
     The reader turns such values into text, so payloads that may hold one are decoded once
     more with their types kept.
     """
     loose = F.from_json(payload, _LOOSE)
 
-    def is_text(value: Column) -> Column:
-        return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+    def is_text(value: Column, also: str = "") -> Column:
+        return F.coalesce(F.schema_of_variant(value).rlike(f"^(STRING|VOID{also})"), F.lit(True))
 
+    also = "|BIGINT|DECIMAL|DOUBLE" if numbers_in_blocks else ""
     own = [is_text(loose[name]) for name in _TEXT_FIELDS]
-    blocks = F.forall(loose["contents"], lambda b: reduce(and_, [is_text(b[name]) for name in BLOCK_FIELDS]))
+    blocks = F.forall(loose["contents"], lambda b: reduce(and_, [is_text(b[name], also) for name in BLOCK_FIELDS]))
     checked = reduce(and_, own) & F.coalesce(blocks, F.lit(True))
     return F.when(payload.rlike(_MAYBE_NOT_TEXT), checked).otherwise(F.lit(True))
 
 
-def with_article(rows: DataFrame, payload: str = "payload") -> DataFrame:
+def with_article(rows: DataFrame, payload: str = "payload", numbers_in_blocks: bool = False) -> DataFrame:
     """``rows`` with ``article``: the payload decoded, or null unless it is one JSON object that
     fits the article schema.
 
@@ -65,7 +67,7 @@ def with_article(rows: DataFrame, payload: str = "payload") -> DataFrame:
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     decoded = F.col("_decoded")
     fits = decoded[_CORRUPT].isNull() & decoded["article"].isNotNull()
-    article = F.when(fits, F.when(alone, F.when(text_fields_hold_text(text), decoded["article"])))
+    article = F.when(fits, F.when(alone, F.when(text_fields_hold_text(text, numbers_in_blocks), decoded["article"])))
     return rows.withColumn("_decoded", wrapped).withColumn("article", article).drop("_decoded")
 
 

@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from newsrank.operators.analysis import Analyzer
+from newsrank.operators.index import in_term_ranges
 from newsrank.operators.versions import upsert_feed_into_articles
 from newsrank.plans import maintenance
 from newsrank.plans.search import build_index, search
@@ -106,3 +107,22 @@ def test_nightly_resumes_past_an_unfinished_attempt(spark, data_dir, tmp_folder)
     cols = ["query_id", "rank", "doc_id", "score", "title"]
     assert rows(got, cols) == rows(search(build_index(merged, analyzer), t.queries, analyzer), cols)
     assert os.path.exists(os.path.join(stale, "part-00000.parquet"))
+
+
+def test_stored_search_reads_the_ranges_of_its_terms(spark, data_dir, tmp_folder):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    analyzer = Analyzer.from_table(t.stopwords)
+    build_index(t.articles, analyzer, path=tmp_folder + "/index")
+    stored = maintenance.load_index(spark, tmp_folder + "/index")
+    terms = [r.term for r in stored.lexicon.select("term").orderBy("term").collect()]
+    # Files of stored postings hold ranges of terms that meet at their ends at most.
+    bounds = stored.postings.groupBy(F.input_file_name()).agg(F.min("term").alias("a"), F.max("term").alias("b")).collect()
+    ordered = sorted((r.a, r.b) for r in bounds)
+    assert all(one[1] <= two[0] for one, two in zip(ordered, ordered[1:]))
+    few = spark.createDataFrame([(terms[3],), (terms[-5],)], "term string")
+    found = stored.postings.where(in_term_ranges(few))
+    assert "GreaterThanOrEqual(term" in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.term for r in found.select("term").distinct().collect()} == {terms[3], terms[-5]}
+    every = stored.lexicon.select("term")
+    assert stored.postings.where(in_term_ranges(every)).count() == stored.postings.count()
+    assert stored.postings.where(in_term_ranges(every.where("false"))).count() == 0
