@@ -2,10 +2,11 @@
 
 Vectors are dealt to shards of bounded size, and each shard gets a ball tree: every node has the
 centre and radius of its vectors.  The inner product of a query with any of them is at most
-``q.centre + |q| * radius``, so nodes are visited in the order of that bound until it falls below
-the query's current k-th best score.  Queries travel in blocks through several shards in a row
-and take their k-th best score along, so later shards are mostly skipped; the best of all rows of
-shards are merged at the end.
+``q.centre + |q| * radius``, so a node is skipped by all queries whose k-th best score is above that.
+
+Queries go to the shards, in blocks, and each block starts from the k-th best scores that it had in a
+first small shard.  Within a shard the leaves are visited in the order of their highest bound, each
+for all queries of the block that may still gain from it, in one matrix product.
 
 Vectors that are null or hold a null or non-finite component take no part; shorter vectors count
 as filled up with zeros.  A query never finds the row with its own id.  Of equal scores the smaller
@@ -25,12 +26,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsrank.llm.columns import is_finite_vector
 from newsrank.session import materialize
 
 #: Vectors in a shard, in a leaf of its tree, and queries in a block.
-SHARD, LEAF, BLOCK = 1 << 13, 32, 512
-#: Shards that a block of queries visits in a row.
-IN_A_ROW = 8
+SHARD, LEAF, BLOCK = 1 << 13, 256, 1 << 11
 
 
 def _halves(n: int) -> list[tuple[int, int]]:
@@ -90,65 +90,66 @@ def _packed(batches: Iterator[pa.RecordBatch], width: int, size: int, tree: bool
         yield row()
 
 
-def _visit(query: np.ndarray, own: int, best: list, k: int, shard: tuple, bounds: np.ndarray) -> None:
-    """Update ``best``, a heap of (score, -id), with a shard's vectors for one query."""
-    ids, vectors, spans = shard
-    least = best[0][0] if len(best) == k else -np.inf
-    waiting = [(-bounds[0], 0)]
-    while waiting and -waiting[0][0] >= least:
+class _Best:
+    """The ``k`` best (score, id) of each query so far; of equal scores the smaller id is better."""
+
+    def __init__(self, least: np.ndarray, k: int):
+        self._k, self.least = k, least.copy()
+        self.query, self.ids = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.scores = np.empty(0)
+
+    def add(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        query, ids, scores = (np.concatenate(x) for x in ((self.query, query), (self.ids, ids), (self.scores, scores)))
+        order = np.lexsort((ids, -scores, query))
+        query = query[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = order[rank < self._k]
+        last = query[rank == self._k - 1]
+        self.least[last] = np.maximum(self.least[last], scores[order[rank == self._k - 1]])
+        self.query, self.ids, self.scores = query[rank < self._k], ids[kept], scores[kept]
+
+
+def _visit(best: _Best, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray) -> None:
+    """Update ``best`` with a shard's vectors; ``bounds`` has the highest product of each query and node."""
+    spans = _halves(len(ids))
+    waiting = [(-np.inf, 0)]
+    while waiting:
         _, node = heapq.heappop(waiting)
+        active = np.flatnonzero(bounds[:, node] >= best.least)
+        if not len(active):
+            continue
         if 2 * node + 1 < len(spans):
             for child in (2 * node + 1, 2 * node + 2):
-                if bounds[child] >= least:
-                    heapq.heappush(waiting, (-bounds[child], child))
+                heapq.heappush(waiting, (-bounds[active, child].max(), child))
             continue
         a, b = spans[node]
-        scores = vectors[a:b] @ query
-        for i in np.flatnonzero(scores >= least):
-            found = (scores[i], -ids[a + i])
-            if found[1] == -own:
-                continue
-            if len(best) < k:
-                heapq.heappush(best, found)
-            elif found > best[0]:
-                heapq.heapreplace(best, found)
-        if len(best) == k:
-            least = best[0][0]
+        scores = queries[active] @ vectors[a:b].T
+        query, item = np.nonzero((scores >= best.least[active, None]) & (own[active, None] != ids[a:b]))
+        best.add(active[query], ids[a + item], scores[query, item])
 
 
 def _searched(k: int, width: int):
-    """A function from rows of (block of queries, shard), sorted by block, to the best of each query."""
+    """A function from rows of (block of queries, shard) to the blocks with what they found there."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, queries, best = None, np.empty(0), []
-
-        def results() -> pa.RecordBatch:
-            rows = [(int(q), -int(i), int(s)) for q, heap in zip(queries, best) for s, i in heap]
-            columns = list(zip(*rows)) or [()] * 3
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
-
         for batch in batches:
             for r in range(len(batch)):
-                at = {n: batch.column(n)[r] for n in batch.schema.names}
-                here = (at["block"].as_py(), at["row_of_shards"].as_py())
-                if here != block:
-                    if block is not None:
-                        yield results()
-                    block, queries = here, at["query_ids"].values.to_numpy()
-                    best = [[] for _ in queries]
-                table = at["query_numbers"].values.to_numpy().reshape(-1, width)
-                ids = at["ids"].values.to_numpy()
-                vectors = at["numbers"].values.to_numpy().reshape(-1, width)
-                centres = at["centres"].values.to_numpy().reshape(-1, width)
-                reach = np.linalg.norm(table, axis=1)[:, None] * at["radii"].values.to_numpy()
+                at = {n: batch.column(n)[r].values.to_numpy() for n in batch.schema.names if n != "block"}
+                queries, vectors, centres = (at[n].reshape(-1, width) for n in ("query_numbers", "numbers", "centres"))
+                reach = np.linalg.norm(queries, axis=1)[:, None] * at["radii"]
                 # A little more than the bound, so that rounding never hides a vector.
-                bounds = table @ centres.T + reach
+                bounds = queries @ centres.T + reach
                 bounds += 1e-9 * (np.abs(bounds) + reach) + 1e-6
-                shard = (ids, vectors, _halves(len(ids)))
-                for i, q in enumerate(table):
-                    _visit(q, queries[i], best[i], k, shard, bounds[i])
-        if block is not None:
-            yield results()
+                best = _Best(at["least"], k)
+                _visit(best, queries, at["query_ids"], at["ids"], vectors, bounds)
+                found = pa.StructArray.from_arrays(
+                    [pa.array(at["query_ids"][best.query]), pa.array(best.ids), pa.array(best.scores.astype(np.int64))],
+                    names=["query_id", "vec_id", "score"],
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("block").slice(r, 1), pa.array([best.least]), pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)],
+                    names=["block", "least", "found"],
+                )
 
     return search
 
@@ -166,33 +167,34 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         return dealt.mapInArrow(lambda b: _packed(b, width, size, tree), schema)
 
     shards = materialize(packed(stored, SHARD, True), "shards")
-    numbered = shards.select(
-        F.col("pack").alias("p"), (F.row_number().over(Window.orderBy("pack")) - 1).alias("shard")
-    )
     blocks = materialize(packed(stored.where(is_query), BLOCK, False), "query-blocks").select(
         F.col("pack").alias("block"), F.col("ids").alias("query_ids"), F.col("numbers").alias("query_numbers")
     )
-    # Every block goes to every shard by its number.
-    there = numbered.agg(F.count(F.lit(1))).first()[0]
-    visits = blocks.withColumn("visited", F.explode(F.sequence(F.lit(0), F.lit(max(there, 1) - 1))))
-    pairs = (
-        shards.join(numbered, F.col("pack") == F.col("p"))
-        .join(visits, F.col("shard") == F.col("visited"))
-        .withColumn("row_of_shards", F.floor(F.col("shard") / IN_A_ROW))
+    numbered = materialize(
+        shards.select(F.col("pack").alias("p"), F.row_number().over(Window.orderBy("pack")).alias("shard")), "shard-numbers"
     )
-    ordered = pairs.repartition("block", "row_of_shards").sortWithinPartitions("block", "row_of_shards", "shard")
-    found = ordered.mapInArrow(_searched(k, width), "query_id long, vec_id long, score long")
+    last = numbered.count()
+    found = "block long, least array<double>, found array<struct<query_id: long, vec_id: long, score: long>>"
+
+    def visited(blocks: DataFrame, low: int, high: int) -> DataFrame:
+        """Every block in the shards from ``low`` to ``high``.  Shards stay where they are read, and
+        the smaller blocks of queries travel to them."""
+        numbers = F.filter(F.sequence(F.lit(low), F.lit(max(low, high))), lambda i: i <= high)
+        visits = blocks.withColumn("visited", F.explode(numbers))
+        pairs = shards.join(numbered, F.col("pack") == F.col("p")).join(visits, F.col("shard") == F.col("visited"))
+        return pairs.drop("pack", "p", "shard", "visited").mapInArrow(_searched(k, width), found)
+
+    unbounded = F.transform("query_ids", lambda _: F.lit(float("-inf")))
+    first = materialize(visited(blocks.withColumn("least", unbounded), 1, 1), "first-shard")
+    rest = visited(blocks.join(first.select("block", "least"), "block"), 2, last)
+    every = first.select(F.inline("found")).unionByName(rest.select(F.inline("found")))
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", best.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return every.select("query_id", best.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def vector_search_report(embeddings: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     """For each vector whose id is divisible by ``every``, the ``k`` best others, after scaling
     components by 64 and rounding them down."""
-    infinite = F.lit(float("inf"))
-    usable = F.col("embedding").isNotNull() & F.forall(
-        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < infinite)
-    )
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
-    vectors = embeddings.where(usable).select(F.col("vec_id").alias("id"), scaled.alias("v"))
+    vectors = embeddings.where(is_finite_vector(F.col("embedding"))).select(F.col("vec_id").alias("id"), scaled.alias("v"))
     return top_k(vectors, F.col("id") % every == 0, k)
