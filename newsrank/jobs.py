@@ -25,6 +25,7 @@ from newsrank.plans.reports import read_reports, render_reports, write_reports
 from newsrank.schemas import ARTICLE_COLUMNS, with_block_values
 from newsrank.session import materialize, scratch_path
 from newsrank.sources import feed as feedsrc
+from newsrank.streaming import bursts
 from newsrank.streaming import feed as streams
 from newsrank.sources.tables import Tables
 
@@ -667,6 +668,11 @@ def edit_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return streams.edit_bursts(streams.feed_stream(spark, _feed_path(folder)), scratch_path(spark, "bursts"))
 
 
+def stream_burst_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports of finished bursts while the feed is read as a stream, and their corrections."""
+    return bursts.burst_changes(streams.feed_stream(spark, _feed_path(folder)), scratch_path(spark, "burst_changes"))
+
+
 def stream_standing_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts from the feed stream to every standing query an article matches."""
     t, analyzer = _setup(spark, folder)
