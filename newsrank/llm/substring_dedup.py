@@ -192,8 +192,13 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     copies = runs.join(firsts.where("times > 1"), content).where("id > first")
     whole = copies.select("id", "text_hash", "start", (F.col("n") + (WINDOW - 1)).alias("length"))
 
-    mixed = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("anchor")
-    one_each = runs.join(firsts, content).where("id = first").join(mixed, "anchor", "left_semi")
+    # Contents that share an anchor are found in the small table of contents.  Runs carry their windows,
+    # so they are matched last, by their whole content: few of them move, and no anchor gathers many.
+    shared = materialize(
+        firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("anchor"), "shared-anchors"
+    )
+    mixed = materialize(firsts.join(shared, "anchor", "left_semi").drop("times"), "mixed-contents")
+    one_each = runs.join(mixed, content).where("id = first")
     windows = materialize(
         one_each.select("anchor", "id", "text_hash", "start", F.posexplode("windows").alias("i", "window")).select(
             "anchor", "window", "id", "text_hash", (F.col("start") + F.col("i")).alias("start")
