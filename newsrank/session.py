@@ -48,6 +48,31 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Scratch:
+    """Tables that are needed only until the end of a ``with`` block, which deletes them.
+
+    What is returned from the block must be stored elsewhere, as nothing can be read from them later.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """Like :func:`materialize`, for this block."""
+        path = scratch_path(self._spark, name)
+        df.write.parquet(path)
+        self._paths.append(path)
+        return self._spark.read.parquet(path)
+
+    def __exit__(self, *error: object) -> None:
+        for path in self._paths:
+            fs, p = _fs(self._spark, path)
+            fs.delete(p, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
