@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from newsrank.llm.columns import words
-from newsrank.session import materialize
+from newsrank.session import Scratch, materialize
 
 WINDOW, GRAM = 50, 8
 #: The sketch: rows, and cells in each as a power of two.  A cell counts 0, 1 or "more".
@@ -184,22 +184,26 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         F.xxhash64(F.col(text)).alias("text_hash"),
         F.transform(words(F.col(text)), lambda w: F.xxhash64(w)).alias("hashes"),
     )
-    sketch = docs.sparkSession.sparkContext.broadcast(_sketch(hashed))
-    runs = materialize(hashed.mapInArrow(_candidates(sketch), RUN), "runs")
+    spark = docs.sparkSession
+    sketch = spark.sparkContext.broadcast(_sketch(hashed))
+    with Scratch(spark) as scratch:
+        runs = scratch.table(hashed.mapInArrow(_candidates(sketch), RUN), "runs")
+        return materialize(_spans(runs, scratch), "spans")
+
+
+def _spans(runs: DataFrame, scratch: Scratch) -> DataFrame:
     # Windows overlap, so a run's content is known by its first and last window and their distance.
     content = ["anchor", "first_window", "last_window", "n"]
-    firsts = materialize(runs.groupBy(*content).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("times")), "run-contents")
+    firsts = scratch.table(runs.groupBy(*content).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("times")), "run-contents")
     copies = runs.join(firsts.where("times > 1"), content).where("id > first")
     whole = copies.select("id", "text_hash", "start", (F.col("n") + (WINDOW - 1)).alias("length"))
 
     # Contents that share an anchor are found in the small table of contents.  Runs carry their windows,
-    # so they are matched last, by their whole content: few of them move, and no anchor gathers many.
-    shared = materialize(
-        firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("anchor"), "shared-anchors"
-    )
-    mixed = materialize(firsts.join(shared, "anchor", "left_semi").drop("times"), "mixed-contents")
+    # so they are matched last, by their whole content, and no anchor gathers many.
+    shared = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("anchor")
+    mixed = firsts.join(shared, "anchor", "left_semi").drop("times")
     one_each = runs.join(mixed, content).where("id = first")
-    windows = materialize(
+    windows = scratch.table(
         one_each.select("anchor", "id", "text_hash", "start", F.posexplode("windows").alias("i", "window")).select(
             "anchor", "window", "id", "text_hash", (F.col("start") + F.col("i")).alias("start")
         ),
