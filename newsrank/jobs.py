@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from newsrank.functions.dph import dph_term_score, mean_length
 from newsrank.operators import (
-    analysis, duplicates, evaluation, index, learning, phrases, profiles, ranking, scoring, sketches, takedown_copies,
-    term_lookup, versions,
+    analysis, duplicates, evaluation, index, learning, phrases, profiles, ranking, scoring, sketches, snapshots,
+    takedown_copies, term_lookup, trends, versions,
 )
 from newsrank.operators.analysis import Analyzer
 from newsrank.operators.sequences import max_before
@@ -445,6 +445,19 @@ def upsert_feed_into_articles(spark: SparkSession, folder: str) -> DataFrame:
     return with_block_values(materialize(merged, "merged_corpus"))
 
 
+def diff_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles that merging the feed added to the corpus, removed from it or changed."""
+    t = Tables(spark, folder)
+    merged = versions.upsert_feed_into_articles(t.articles, t.article_feed)
+    return snapshots.diff_snapshots(analysis.dedupe_articles(t.articles).select(*ARTICLE_COLUMNS), merged)
+
+
+def trending_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often each day's articles use a term than those of the four weeks before."""
+    t, analyzer = _setup(spark, folder)
+    return trends.trending_terms(trends.feed_reports(t.article_feed, analyzer))
+
+
 def feed_key_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Decodable messages whose key is missing or differs from the payload id."""
     return profiles.feed_key_mismatches(Tables(spark, folder).article_feed)
@@ -621,6 +634,15 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_vocabulary_size(_dated_docs(spark, folder))
 
 
+def vocabulary_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct stems per source, type and month, and at every coarser level."""
+    t, analyzer = _setup(spark, folder)
+    # The whole row decides which version of an id is its latest.
+    corpus = analysis.dedupe_articles(analysis.filter_titled(t.articles))
+    terms = analyzer.terms(analysis.document_text(analysis.paragraphs_column()))
+    return sketches.vocabulary_rollup(corpus.select("source", "type", "published_date", terms.alias("terms")))
+
+
 def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of analyzed document length."""
     return sketches.approx_doc_length_quantiles(analyze_documents(spark, folder))

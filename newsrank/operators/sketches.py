@@ -7,6 +7,8 @@ summaries cross the shuffle.
   standard deviation;
 * document-length quantiles: Greenwald-Khanna (``percentile_approx``) with rank error
   below 1 / 10,000, returning lengths that some document has;
+* distinct stems per source, type and month: HyperLogLog sketches of 2**16 registers (0.4%
+  standard error), stored for the finest groups and merged for every coarser level;
 * most frequent stems: the frequent-items sketch (``approx_top_k``), whose count error
   is at most 3.5 / max_items_tracked of all terms.
 """
@@ -17,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsrank.operators.profiles import publication_month
+from newsrank.session import materialize
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 TOP_ITEMS_TRACKED = 16_384
+ROLLUP_REGISTERS_LOG2 = 16
 
 
 def approx_vocabulary_size(docs: DataFrame) -> DataFrame:
@@ -41,6 +45,31 @@ def approx_vocabulary_size(docs: DataFrame) -> DataFrame:
     )
 
 
+def vocabulary_rollup(docs: DataFrame) -> DataFrame:
+    """level, source, type, month, n_docs (exact), approx_terms for each group and its coarser totals.
+
+    Level 3 is (source, type, month), 2 is (source, type), 1 is source and 0 everything; a null
+    source, type or month is a group of its own.  ``docs`` needs terms, source, type and
+    published_date, one row per document.  The terms are read once: coarser levels merge the
+    sketches of the finest.
+    """
+    groups = ["source", "type", "month"]
+    terms = docs.select("source", "type", publication_month().alias("month"), F.posexplode_outer("terms").alias("pos", "term"))
+    finest = materialize(
+        terms.groupBy(*groups).agg(
+            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_docs"),
+            F.hll_sketch_agg("term", ROLLUP_REGISTERS_LOG2).alias("sketch"),
+        ),
+        "vocabulary_sketches",
+    )
+    merged = finest.rollup(*groups).agg(
+        (3 - F.bit_count(F.grouping_id())).cast("int").alias("level"),
+        F.sum("n_docs").alias("n_docs"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_terms"),
+    )
+    return merged.select("level", *groups, "n_docs", "approx_terms")
+
+
 def approx_doc_length_quantiles(docs: DataFrame, quantiles=QUANTILES) -> DataFrame:
     """q, length: approximate quantiles of doc_length, non-decreasing in q."""
     qs = [float(q) for q in quantiles]
