@@ -6,8 +6,9 @@ and a document is rejected when a measure lies far outside the middle half of it
 beyond the quartiles by ``reach`` times their distance, or by a fixed least distance where
 the group hardly varies.  A group in which all documents are alike therefore loses none.
 
-Groups with fewer than ``least`` documents use the merged sketches of their language, and
-small languages those of the whole collection.  Two base rules hold everywhere: a document
+A few documents say little about their source.  Each group's quartiles are therefore blended
+with those of its language, which counts as ``prior`` more documents, and each language's with
+those of the whole collection; all come from the same sketches, merged.  Two base rules hold everywhere: a document
 needs ten words, and at most a fifth of its words may lie in repeated five-word windows.
 
 Null texts count as empty (and fail the base rules); a null language or source is a group of
@@ -92,7 +93,7 @@ def measure(docs: DataFrame, carry: Sequence[str], text: str = "text") -> DataFr
     return split.select("row", "doc", counts.alias("m"))
 
 
-def _bounds(measured: DataFrame, reach: float, least: int) -> DataFrame:
+def _bounds(measured: DataFrame, reach: float, prior: int) -> DataFrame:
     """Lowest and highest accepted value of each measure for each (language, source)."""
     names = [name for name, _, _ in RULES]
 
@@ -115,16 +116,25 @@ def _bounds(measured: DataFrame, reach: float, least: int) -> DataFrame:
     merged = own.withColumn("key", levels).groupBy("key").agg(
         F.sum("n").alias("n"), *[F.kll_merge_agg_double(x).alias(x) for x in names]
     )
-    large = merged.where((F.col("n") >= least) | (F.col("key.level") == 2))
+    quartiles = F.array(*[F.kll_sketch_get_quantile_double(x, F.lit(q)) for x in names for q in (0.25, 0.75)])
+    known = merged.select("key", F.struct((-F.col("key.level")).alias("order"), "n", quartiles.alias("q")).alias("level"))
+
+    def blend(above: Column, level: Column) -> Column:
+        weight = level["n"] / (level["n"] + prior)
+        mixed = F.zip_with(above, level["q"], lambda a, q: a + (q - a) * weight)
+        return F.when(above.isNull(), level["q"]).otherwise(mixed)
+
+    # Three levels a group, from the whole collection down to the group itself.
     bounds = (
         own.select("lang", "source", levels.alias("key"))
-        .join(large, "key")
+        .join(known, "key")
         .groupBy("lang", "source")
-        .agg(F.min_by(F.struct(*names), F.col("key.level")).alias("s"))
+        .agg(F.array_sort(F.collect_list("level")).alias("levels"))
+        .select("lang", "source", F.aggregate("levels", F.lit(None).cast("array<double>"), blend).alias("q"))
     )
     accepted = []
-    for name, both_ends, distance in RULES:
-        low, high = (F.kll_sketch_get_quantile_double(F.col(f"s.{name}"), F.lit(q)) for q in (0.25, 0.75))
+    for i, (name, both_ends, distance) in enumerate(RULES):
+        low, high = F.get("q", F.lit(2 * i)), F.get("q", F.lit(2 * i + 1))
         margin = F.greatest((high - low) * reach, F.lit(distance))
         accepted += [
             ((low - margin) if both_ends else F.lit(float("-inf"))).alias(f"{name}_low"),
@@ -140,7 +150,7 @@ def judge(
     lang: str = "lang",
     source: str = "source",
     reach: float = 3.0,
-    least: int = 200,
+    prior: int = 200,
 ) -> DataFrame:
     """Every document's carried columns (``row``), counts (``m``), ``base_failed`` and ``kept``.
 
@@ -165,7 +175,7 @@ def judge(
         ),
         "quality-measures",
     )
-    bounds = _bounds(measured.where(~F.col("base_failed")), reach, least).select(
+    bounds = _bounds(measured.where(~F.col("base_failed")), reach, prior).select(
         F.col("lang").alias("l"), F.col("source").alias("s"), "bounds"
     )
     inside = F.lit(True)

@@ -2,11 +2,11 @@
 
 Every text gets one fingerprint from the hashes of its word shingles.  Two fingerprints that
 differ in at most ``bits`` bits share at least ``8 - bits`` of their 8 bytes, place for place.
-The index therefore files each distinct fingerprint under every choice of that many byte
-places together with the bytes there.  Fingerprints that meet in the index have their shared
-bytes tallied, must reach that guaranteed number, and are then compared bit by bit.  Filing by
-single bytes would find the same pairs, but 256 values a place leave lists that grow with the
-collection; whole choices leave at most 2**(8 * bits) different fingerprints in a list.
+The index files each distinct fingerprint under every choice of one byte place fewer than that,
+together with the bytes there.  Two fingerprints that share just ``8 - bits`` bytes then meet
+``8 - bits`` times, those that share fewer meet once at most.  Meetings are tallied per pair, pairs
+below the guaranteed number go, and the others are compared bit by bit.  (Filing by single bytes
+would find the same pairs, but 256 values a place leave lists that grow with the collection.)
 
 Equal texts share a fingerprint and are filed once, so a group of copies costs one entry.
 
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from newsrank.llm.components import components
+from newsrank.operators.components import components
 from newsrank.session import materialize
 
 #: Shingle hashes whose bits are counted at a time.
@@ -63,20 +63,18 @@ def fingerprints(shingle: int) -> Callable[[Column], Column]:
 
 
 def _links(prints: DataFrame, bits: int) -> DataFrame:
-    """Pairs ``(a, b)`` of distinct fingerprints at most ``bits`` bits apart."""
-    octet = [F.lit(0xFF << 8 * i if i < 7 else -(1 << 56)).cast("long") for i in range(8)]
+    """Pairs ``(a, b)`` of distinct fingerprints at most ``bits`` bits apart (6 at most)."""
+    guaranteed = 8 - bits
     filed = []
-    for n, places in enumerate(combinations(range(8), 8 - bits)):
-        mask = octet[places[0]]
-        for i in places[1:]:
-            mask = mask.bitwiseOR(octet[i])
-        filed.append(F.struct(F.lit(n).alias("places"), F.col("print").bitwiseAND(mask).alias("bytes")))
+    for n, places in enumerate(combinations(range(8), guaranteed - 1)):
+        mask = sum(0xFF << 8 * i for i in places)
+        signed = mask - (1 << 64) if mask >> 63 else mask
+        filed.append(F.struct(F.lit(n).alias("places"), F.col("print").bitwiseAND(F.lit(signed).cast("long")).alias("bytes")))
     index = prints.select("print", F.explode(F.array(*filed)).alias("k")).select("print", "k.*")
     a, b = index.withColumnRenamed("print", "a"), index.withColumnRenamed("print", "b")
-    apart = F.col("a").bitwiseXOR(F.col("b"))
-    shared = sum((apart.bitwiseAND(x) == 0).cast("int") for x in octet)
-    met = a.join(b, ["places", "bytes"]).where("a < b")
-    return met.where((shared >= 8 - bits) & (F.bit_count(apart) <= bits)).select("a", "b").distinct()
+    tallied = a.join(b, ["places", "bytes"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    return tallied.where((F.col("shared") >= guaranteed) & (apart <= bits)).select("a", "b")
 
 
 def near_duplicates(

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -15,7 +16,7 @@ from newsrank.llm.packing import pack, sum_of_squares
 from newsrank.llm.quality import keep_good, quality_report
 from newsrank.llm.sentence_pieces import sentence_piece_report
 from newsrank.llm.sharding import sharding_report
-from newsrank.llm.simhash import near_duplicate_report, one_of_each
+from newsrank.llm.simhash import _links, near_duplicate_report, one_of_each
 from newsrank.llm.substring_dedup import substring_dedup_report, without_repeated_spans
 from newsrank.llm.token_counts import token_count_report
 from newsrank.llm.token_files import token_file_report
@@ -40,6 +41,18 @@ def test_quality_counts_equal_their_definitions(docs, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_thresholds_follow_the_source(spark):
+    """Made-up documents: one source writes many symbols, another none, a third has one document."""
+    def text(i, symbols):
+        return " ".join([f"word{i}x{k}" for k in range(40)] + ["#$%&" * 5] * symbols)
+
+    rows = [(i, text(i, 2), "en", "code") for i in range(600)] + [(1000 + i, text(i, 0), "en", "prose") for i in range(1800)]
+    rows += [(5000, text(0, 2), "en", "prose"), (5001, text(1, 2), "en", "new"), (5002, text(2, 0), "en", "new"), (5003, text(3, 0), None, None)]
+    got = by_id(quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert not any(r.base_failed for r in got.values())
+    assert {i for i, r in got.items() if not r.kept} == {5000}
+
+
 def test_repeated_windows_of_fifty_words_go(docs, texts):
     first, got = {}, by_id(substring_dedup_report(docs))
     for i in sorted(texts):
@@ -102,6 +115,26 @@ def test_fingerprints_link_texts(docs, texts):
     assert {i: r.component_id for i, r in got.items()} == group
 
 
+def test_fingerprints_equal_their_definition(docs, texts):
+    for i, row in by_id(near_duplicate_report(docs)).items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[i]))
+        shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in shingles]
+        bits = (sum(h >> b & 1 for h in hashes) * 2 > len(hashes) for b in range(64))
+        assert int(row.fingerprint, 16) == sum(bit << b for b, bit in enumerate(bits))
+
+
+@pytest.mark.parametrize("bits", [0, 2, 5])
+def test_links_equal_a_comparison_of_all_pairs(spark, bits):
+    rng = np.random.default_rng(bits)
+    near = [int(x) for x in rng.integers(-(1 << 63), 1 << 63, 40)]
+    near += [x ^ int(sum(1 << int(b) for b in set(rng.integers(0, 63, 1 + k % 7)))) for k, x in enumerate(near * 3)]
+    near = sorted(set(near))
+    want = {(a, b) for a in near for b in near if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= bits}
+    got = [tuple(r) for r in _links(spark.createDataFrame([(x,) for x in near], "print long"), bits).collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
 def test_one_row_stays_of_repeated_rows_and_rows_without_ids(spark):
     texts = [" ".join(f"{x}{k}" for k in range(40)) for x in "abc"]
     rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2])]
