@@ -10,6 +10,7 @@ A few documents say little about their source.  Each group's quartiles are there
 with those of its language, which counts as ``prior`` more documents, and each language's with
 those of the whole collection; all come from the same sketches, merged.  Two base rules hold everywhere: a document
 needs ten words, and at most a fifth of its words may lie in repeated five-word windows.
+Repetition is judged by that rule alone: stricter limits reject good texts that repeat a phrase.
 
 Null texts count as empty (and fail the base rules); a null language or source is a group of
 its own; repeated rows are judged alike; an empty table gives an empty result.
@@ -34,7 +35,6 @@ RULES = (
     ("word_length", True, 2.0),
     ("symbol_share", False, 0.05),
     ("dup_line_share", False, 0.3),
-    ("repeat_share", False, 0.2),
 )
 
 
@@ -161,7 +161,6 @@ def judge(
         "word_length": F.try_divide(m["word_chars"], m["n_words"]),
         "symbol_share": F.try_divide(m["n_symbols"], m["word_chars"]),
         "dup_line_share": F.try_divide(m["n_dup_lines"], m["n_lines"]),
-        "repeat_share": F.try_divide(m["n_repeat_words"], m["n_words"]),
     }
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
     measured = materialize(
