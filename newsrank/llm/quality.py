@@ -8,8 +8,10 @@ the group hardly varies.  A group in which all documents are alike therefore los
 
 A few documents say little about their source.  Each group's quartiles are therefore blended
 with those of its language, which counts as ``prior`` more documents, and each language's with
-those of the whole collection; all come from the same sketches, merged.  Two base rules hold everywhere: a document
-needs ten words, and at most a fifth of its words may lie in repeated five-word windows.
+those of the whole collection; all come from the same sketches, merged.
+
+Two base rules hold everywhere: a document needs ten words, and at most a fifth of its words
+may lie in repeated five-word windows.
 Repetition is judged by that rule alone: stricter limits reject good texts that repeat a phrase.
 
 Null texts count as empty (and fail the base rules); a null language or source is a group of
