@@ -71,7 +71,9 @@ def _links(prints: DataFrame, bits: int) -> DataFrame:
         signed = mask - (1 << 64) if mask >> 63 else mask
         filed.append(F.struct(F.lit(n).alias("places"), F.col("print").bitwiseAND(F.lit(signed).cast("long")).alias("bytes")))
     index = prints.select("print", F.explode(F.array(*filed)).alias("k")).select("print", "k.*")
-    a, b = index.withColumnRenamed("print", "a"), index.withColumnRenamed("print", "b")
+    # Spark takes the index for as small as the fingerprints, which it is many times as large as, and
+    # would gather it in the driver to broadcast it. A merge join keeps it spread out.
+    a, b = index.withColumnRenamed("print", "a"), index.withColumnRenamed("print", "b").hint("merge")
     tallied = a.join(b, ["places", "bytes"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     return tallied.where((F.col("shared") >= guaranteed) & (apart <= bits)).select("a", "b")

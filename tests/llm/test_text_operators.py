@@ -135,6 +135,12 @@ def test_links_equal_a_comparison_of_all_pairs(spark, bits):
     assert set(got) == want and len(got) == len(want)
 
 
+def test_the_index_of_fingerprints_is_never_broadcast(spark, tmp_path):
+    spark.range(2000).select(F.xxhash64("id").alias("print")).write.parquet(f"{tmp_path}/prints")
+    plan = _links(spark.read.parquet(f"{tmp_path}/prints"), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_row_stays_of_repeated_rows_and_rows_without_ids(spark):
     texts = [" ".join(f"{x}{k}" for k in range(40)) for x in "abc"]
     rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2])]
