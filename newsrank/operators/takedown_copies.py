@@ -21,9 +21,8 @@ def copies_of_takedowns(articles: DataFrame, feed: DataFrame) -> DataFrame:
     text = paragraphs_column(None)
     # Two texts are compared by a digest, so whole articles aren't shuffled.
     digest = F.when(F.exists(text, lambda p: F.coalesce(p != "", F.lit(False))), F.sha2(F.to_json(text), 256))
-    versions = version_history(articles, feed).select(
-        "id", "version", "feed_offset", "is_deleted", F.col("valid_from").alias("start"), F.col("valid_to").alias("end"),
-        digest.alias("text"),
+    versions = version_history(articles, feed, keep=[digest.alias("text")]).select(
+        "id", "version", "feed_offset", "is_deleted", F.col("valid_from").alias("start"), F.col("valid_to").alias("end"), "text",
     )
     shown = F.when(~F.col("is_deleted"), F.struct("version", "text"))
     known = running_within(versions, ["id"], [F.col("version").asc()], shown, "shown", "max")

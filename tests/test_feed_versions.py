@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from newsrank import jobs
+from newsrank.operators import sequences, versions
 from newsrank.sources.feed import classify_feed
 
 
@@ -165,3 +166,17 @@ def test_only_a_single_well_formed_object_is_valid(spark):
     }
     rows = spark.createDataFrame([(p,) for p in payloads], "payload string")
     assert {r.payload: r.kind for r in classify_feed(rows).collect()} == payloads
+
+
+@pytest.mark.parametrize("job", [jobs.copies_of_takedowns, jobs.revision_changes, jobs.article_versions])
+def test_version_jobs_store_no_whole_articles(spark, data_dir, monkeypatch, job):
+    stored = []
+
+    def noted(df, name, put=sequences.materialize):
+        stored.extend(df.columns)
+        return put(df, name)
+
+    for module in (sequences, versions):
+        monkeypatch.setattr(module, "materialize", noted)
+    job(spark, os.path.join(data_dir, "odd"))
+    assert "feed_offset" in stored and "contents" not in stored
