@@ -72,3 +72,27 @@ def test_search_stores_no_table_of_all_hits(spark, corpus, monkeypatch):
     queries = spark.createDataFrame([(1, "alpha"), (2, "alpha beta")], "query_id long, query string")
     found = plan.search(index, queries, Analyzer(), k=2, batch=20).collect()
     assert len(found) == 4 and max(stored) <= 2
+
+
+@pytest.mark.parametrize("size", [7, 1000])
+def test_best_hits_by_title_are_the_best_of_each_title(corpus, size):
+    index, asked = corpus
+    titles = index.docs.select("doc_id", F.when(F.col("doc_id") > "d05", F.substring("title", 1, 1)).alias("title"))
+    title_of = {d: t or "" for d, t in titles.collect()}
+    scores = sorted(every_score(index, asked).collect(), key=lambda r: (r.query_id, -r.score, r.doc_id))
+    firsts = {}
+    for r in scores:
+        firsts.setdefault((r.query_id, title_of[r.doc_id]), tuple(r))
+    for most in (3, None):
+        want = {h for h in firsts.values() if most is None or sum(o[0] == h[0] and (-o[2], o[1]) < (-h[2], h[1]) for o in firsts.values()) < most}
+        got = block_scores.best_hits(index.postings, index.lexicon, asked, index.corpus_stats(), most, docs_in_block=size, titles=titles)
+        assert {tuple(r) for r in got.collect()} == want
+
+
+def test_copies_of_a_title_leave_no_query_unfinished(spark, monkeypatch):
+    rows = [(f"d{i:03d}", "the same headline" if i < 90 else f"{i}" * 5, ["alpha"] * (1 + (i < 90)), 3) for i in range(100)]
+    index = plan.index_from_documents(spark.createDataFrame(rows, "doc_id string, title string, terms array<string>, doc_length long"))
+    monkeypatch.setattr(plan, "score_queries", lambda *_: pytest.fail("all hits of a query were asked for"))
+    queries = spark.createDataFrame([(1, "alpha")], "query_id long, query string")
+    found = plan.search(index, queries, Analyzer(), k=3, batch=9).collect()
+    assert len(found) == 3 and sum(r.title == "the same headline" for r in found) == 1
