@@ -42,7 +42,7 @@ SKETCH_ROWS, SKETCH_BITS = 3, 24
 #: Cells that are merged together, and sketches that one task merges at first.
 BLOCK, FAN_IN = 1 << 20, 1024
 #: Words whose windows a task looks at together.
-WORDS = 1 << 18
+WORDS = 1 << 16
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ROW_FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
@@ -111,16 +111,16 @@ def _cells(anchors: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's sketch, as packed bits for "once or more" and "twice or more" in blocks."""
-    once = np.zeros(SKETCH_ROWS << SKETCH_BITS, bool)
-    twice = np.zeros(SKETCH_ROWS << SKETCH_BITS, bool)
+    # The first bit of a cell means once or more, the second twice or more.
+    seen = np.zeros(SKETCH_ROWS << SKETCH_BITS, np.uint8)
     for batch in _slices(batches):
         cells = np.sort(_cells(_runs(batch.column("hashes"))["anchor"]), axis=None)
-        twice[cells[1:][cells[1:] == cells[:-1]]] = True
-        twice[cells[once[cells]]] = True
-        once[cells] = True
+        again = np.r_[cells[1:][cells[1:] == cells[:-1]], cells[seen[cells] > 0]]
+        seen[cells] |= 1
+        seen[again] |= 2
     part = TaskContext.get().partitionId()
-    for i in range(0, len(once), BLOCK):
-        packed = [zlib.compress(np.packbits(x[i : i + BLOCK]).tobytes(), 1) for x in (once, twice)]
+    for i in range(0, len(seen), BLOCK):
+        packed = [zlib.compress(np.packbits(seen[i : i + BLOCK] & bit).tobytes(), 1) for bit in (1, 2)]
         yield pa.RecordBatch.from_pydict(
             {"block": pa.array([i // BLOCK], pa.int32()), "part": pa.array([part], pa.int32()), "once": [packed[0]], "twice": [packed[1]]}
         )

@@ -2,15 +2,19 @@
 
 import hashlib
 import re
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from newsrank.llm import substring_dedup
 from newsrank.llm.line_dedup import remove_repeated_passages, without_repeated_passages
 from newsrank.llm.packing import pack, sum_of_squares
 from newsrank.llm.quality import keep_good, quality_report
@@ -71,6 +75,17 @@ def test_partitions_of_one_short_text_lose_nothing(spark):
     assert {i: (r.n_words, r.n_removed) for i, r in by_id(substring_dedup_report(short)).items()} == {n: (n, 0) for n in range(61)}
 
 
+def test_a_sketch_of_anchors_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    hashes = np.random.default_rng(3).integers(-(1 << 63), 1 << 63, 1 << 19)
+    texts = pa.ListArray.from_arrays(pa.array(np.arange(0, len(hashes) + 1, 1 << 10, dtype=np.int32)), pa.array(hashes))
+    tracemalloc.start()
+    blocks = sum(1 for _ in substring_dedup._count([pa.RecordBatch.from_arrays([texts], ["hashes"])]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert blocks == 48 and peak < 90 << 20
+
+
 def test_texts_that_share_an_id_lose_only_their_own_passages(spark):
     passage, other = (" ".join(f"{x}{k}" for k in range(60)) for x in "po")
     rows = [(1, passage), (2, f"start {passage}"), (2, other), (2, "short")]
