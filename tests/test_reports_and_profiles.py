@@ -163,3 +163,10 @@ def test_corpus_profiles(spark, odd):
     assert [(r.term, r.cf) for r in got] == top
     parts = jobs.partition_corpus_by_month(spark, odd).agg(F.sum("n_articles")).collect()[0][0]
     assert parts == pd.read_parquet(os.path.join(odd, "articles.parquet"))["id"].nunique()
+
+
+def test_vocabulary_growth_stems_the_corpus_once(spark, odd):
+    grown = jobs.vocabulary_growth(spark, odd)
+    assert "EvalPython" not in grown._jdf.queryExecution().toString()
+    months = grown.orderBy("month").collect()
+    assert months and all(r.n_new_terms <= r.n_terms_seen <= r.vocabulary for r in months)
