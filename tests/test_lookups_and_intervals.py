@@ -69,6 +69,14 @@ def test_repeated_terms_overlap_in_phrases(spark):
     assert held == {(d, t): [i + 1 for i, x in enumerate(ts) if x == t] for d, _, ts in rows for t in set(ts)}
 
 
+def test_phrase_matches_are_found_where_the_documents_are(spark):
+    docs = spark.createDataFrame([("a", "A", ["x", "y"]), ("b", "B", ["y", "x"])], "doc_id string, title string, terms array<string>")
+    queries = spark.createDataFrame([(1, ["x", "y"]), (2, ["y"])], "query_id long, terms array<string>")
+    found = search_phrases(docs, queries)
+    assert {(r.query_id, r.doc_id) for r in found.collect()} == {(1, "a"), (2, "a"), (2, "b")}
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_terms_equal_a_comparison_with_the_whole_lexicon(spark, odd):
     terms, lexicon = jobs._query_vocabulary(spark, odd)
     more = spark.createDataFrame([("ab",), ("",), ("a",), ("ba",), (None,), ("abcdefgh",)], "term string")
