@@ -83,7 +83,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, min_similarity: float) ->
 
 def _verified_pairs(sets: DataFrame, bands: int, rows: int, min_similarity: float) -> DataFrame:
     """doc_a, doc_b, similarity for LSH candidates among ``sets`` with verified Jaccard."""
-    banded = _buckets(sets, bands, rows)
+    banded = materialize(_buckets(sets, bands, rows), "buckets")
     a = banded.select("band", "bucket", F.col("doc_id").alias("doc_a"))
     b = banded.select("band", "bucket", F.col("doc_id").alias("doc_b"))
     candidates = a.join(b, ["band", "bucket"]).where(F.col("doc_a") < F.col("doc_b")).select("doc_a", "doc_b").distinct()
@@ -104,7 +104,8 @@ def near_duplicate_pairs(
     never fill a band bucket: every bucket pair is a pair of distinct sets, and the
     only pairs formed beyond the candidates are the listed ones.
     """
-    members = shared_sets(shingle_sets(docs, shingle))
+    # Several joins read each of these tables, so they are written once and the texts are analyzed once.
+    members = materialize(shared_sets(materialize(shingle_sets(docs, shingle), "shingles")), "shingle-sets")
     distinct_sets = members.where(F.col("doc_id") == F.col("rep")).select("doc_id", "shingles")
     between = _verified_pairs(distinct_sets, bands, rows, min_similarity)
     m = members.select("doc_id", "rep")
