@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from newsrank.functions.distance import far_from_all, titles_far_apart
 from newsrank.operators import block_scores, ranking, scoring
 from newsrank.operators.analysis import Analyzer
 from newsrank.plans import search as plan
+from tests.reference import greedy
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +98,42 @@ def test_copies_of_a_title_leave_no_query_unfinished(spark, monkeypatch):
     queries = spark.createDataFrame([(1, "alpha")], "query_id long, query string")
     found = plan.search(index, queries, Analyzer(), k=3, batch=9).collect()
     assert len(found) == 3 and sum(r.title == "the same headline" for r in found) == 1
+
+
+@pytest.mark.parametrize("threshold", [0.0, 0.5])
+def test_near_copies_do_not_make_the_filter_store_all_hits(spark, monkeypatch, threshold):
+    """Made-up titles: 300 differ in two letters from one of three headlines, and come before all others."""
+    rng = random.Random(3)
+    heads = ["".join(rng.choices("abcdefghij", k=30)) for _ in range(3)]
+    near = [heads[i % 3][:-2] + f"{i % 90:02d}" for i in range(300)]
+    titles = near + ["".join(rng.choices("klmnopqrstuvw", k=rng.randint(0, 30))) for _ in range(40)]
+    rows = [(f"d{i * 7 % 340:03d}", t, ["alpha"] * 9 + ["beta"] * (1 + i // 60), 10 + i // 60) for i, t in enumerate(titles)]
+    index = plan.index_from_documents(spark.createDataFrame(rows, "doc_id string, title string, terms array<string>, doc_length long"))
+    stored = []
+
+    def counted(df, name, put=ranking.materialize):
+        stored.append((name, (table := put(df, name)).count()))
+        return table
+
+    monkeypatch.setattr(plan, "materialize_table", counted)
+    queries = spark.createDataFrame([(1, "alpha"), (2, "beta alpha")], "query_id long, query string")
+    found = plan.search(index, queries, Analyzer(), k=8, batch=9, threshold=threshold).collect()
+
+    titled = {r[0]: r[1] for r in rows}
+    asked = queries.select("query_id", F.split("query", " ").alias("terms"))
+    for q in (1, 2):
+        hits = [(r.doc_id, r.score, titled[r.doc_id]) for r in every_score(index, asked).collect() if r.query_id == q]
+        assert [r.doc_id for r in sorted(found) if r.query_id == q] == [d for d, _, _ in greedy(hits, 8, threshold)]
+    later = [n for name, n in stored if name == "next-hits"]
+    assert all(n <= 2 * 10 for n in later) and bool(later) == (threshold > 0)
+
+
+def test_title_filter_in_blocks_equals_the_one_in_columns(spark):
+    rng = random.Random(4)
+    # Made-up titles from few letters, some outside ASCII or empty.
+    titles = ["".join(rng.choices("ab é😀", k=rng.randint(0, 9))) for _ in range(80)]
+    pairs = spark.createDataFrame([(a, b) for a in titles for b in titles[:20]], "a string, b string")
+    for threshold in (0.3, 0.5, 0.7, 1.0):
+        far = {(r.a, r.b): r.far for r in pairs.select("a", "b", titles_far_apart(F.col("a"), F.col("b"), threshold).alias("far")).collect()}
+        for b in titles[:20]:
+            assert far_from_all(titles, [b], threshold).tolist() == [far[a, b] for a in titles]
