@@ -4,6 +4,7 @@ import pytest
 
 from newsrank.functions.distance import title_distance, titles_far_apart
 from newsrank.functions.dph import dph_term_score
+from newsrank.operators.index import term_frequencies
 from pyspark.sql import functions as F
 
 # tf, cf, dl, mean length (real), N, truncated score, exact score
@@ -56,3 +57,11 @@ def test_title_distance_vectors(spark):
     for row, (_, _, d, near) in zip(out, TITLES):
         assert row.d == pytest.approx(d)
         assert row.far == (not near)
+
+
+def test_terms_are_counted_within_each_document(spark):
+    docs = [(f"d{i}", None if i == 5 else [f"t{j % (1 + i % 4)}" for j in range(i % 9)], i % 9) for i in range(2500)]
+    table = spark.createDataFrame(docs, "doc_id string, terms array<string>, doc_length long").coalesce(1)
+    want = {(d, t, terms.count(t), n) for d, terms, n in docs for t in terms or []}
+    got = [tuple(r) for r in term_frequencies(table).collect()]
+    assert set(got) == want and len(got) == len(want)
