@@ -137,3 +137,18 @@ def test_title_filter_in_blocks_equals_the_one_in_columns(spark):
         far = {(r.a, r.b): r.far for r in pairs.select("a", "b", titles_far_apart(F.col("a"), F.col("b"), threshold).alias("far")).collect()}
         for b in titles[:20]:
             assert far_from_all(titles, [b], threshold).tolist() == [far[a, b] for a in titles]
+
+
+def test_each_threshold_of_a_query_goes_on_from_its_own_hits(spark):
+    """Made-up titles: 60 near copies of two headlines come before ten others."""
+    titles = [("abcdefghij", "klmnopqrst")[i % 2] + f"{i:02d}" for i in range(60)] + [c * 12 for c in "ABCDEFGHIJ"]
+    rows = [(f"d{i:02d}", t, ["alpha"], 1) for i, t in enumerate(titles)]
+    index = plan.index_from_documents(spark.createDataFrame(rows, "doc_id string, title string, terms array<string>, doc_length long"))
+    asked, stats = spark.createDataFrame([(1, ["alpha"])], "query_id long, terms array<string>"), index.corpus_stats()
+    best = plan.best_of_queries(index, asked, stats, 10, by_title=True)
+    best = best.withColumn("threshold", F.explode(F.array(F.lit(0.1), F.lit(0.5))))
+    rest = plan.next_of_queries(index, asked, stats, index.docs, threshold="threshold", batch=9)
+    found = ranking.diversify_best(best, rest, index.docs, 11, "threshold", 9).collect()
+    for threshold in (0.1, 0.5):
+        got = [r.doc_id for r in sorted(found, key=lambda r: r["rank"]) if r.threshold == threshold]
+        assert got == [d for d, _, _ in greedy([(r[0], 1.0, r[1]) for r in rows], 11, threshold)]
